@@ -13,6 +13,8 @@ from tickforge.operators import listings as L
 from tickforge.operators import validation as V
 from tickforge.operators.panel import top_n
 from tickforge.plans import inputs
+from tickforge.session import fresh_dir
+from tickforge.sources.csv_io import export_csv
 
 METRIC_COLUMNS = ("ticker", "date", "close", "prev_close", "daily_return", "volatility",
                   "cumulative_return", "ma20", "ma50")
@@ -30,8 +32,19 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     return V.clean_bars(inputs.records(spark, tables_dir), inputs.sectors(spark, tables_dir))
 
 
-def bar_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.bar_violations(inputs.records(spark, tables_dir), inputs.sectors(spark, tables_dir))
+def bar_violations(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
+    """Every (source_file, record_index, rule) broken by a raw record.
+
+    The violating records, with their rules, are written to ``quarantine_dir`` (a fresh folder
+    by default) so they can be inspected and replayed; the result is read back from there.
+    """
+    records = inputs.records(spark, tables_dir)
+    sectors = inputs.sectors(spark, tables_dir)
+    rules = V.bar_violations(records, sectors)
+    raw = records.dropDuplicates(["source_file", "record_index"])
+    path = quarantine_dir or fresh_dir(spark, "quarantine")
+    rules.join(raw, ["source_file", "record_index"]).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select("source_file", "record_index", "rule")
 
 
 def unmapped_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,8 +69,12 @@ def bar_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics_of(clean_bars(spark, tables_dir))
 
 
-def calendar_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return C.calendar_table(clean_bars(spark, tables_dir))
+def calendar_table(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
+    """Calendar features of every clean bar, exported as CSV with a header row."""
+    table = C.calendar_table(clean_bars(spark, tables_dir))
+    path = export_dir or fresh_dir(spark, "calendar-table")
+    export_csv(table, path)
+    return table
 
 
 def sorted_bars(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:

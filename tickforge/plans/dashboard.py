@@ -136,10 +136,9 @@ def approx_ticker_correlation(spark: SparkSession, tables_dir: str) -> DataFrame
     return pairs.select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "correlation")
 
 
-def sector_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    daily = P.sector_daily_returns(inputs.panel(spark, tables_dir))
-    # A NULL sector is a series of its own that sorts after all others: key it by a flag
-    # followed by the label, then restore the label.
+def _sector_pairs(daily: DataFrame) -> DataFrame:
+    # A NULL sector is a series of its own that sorts after all others: key the series by a
+    # flag character followed by the label, then restore the label.
     keyed = daily.withColumn("_k", F.when(F.col("sector").isNull(), F.lit("1"))
                              .otherwise(F.concat(F.lit("0"), F.col("sector"))))
     pairs = pairwise_correlation(keyed, "_k", "date", "avg_daily_return")
@@ -151,6 +150,10 @@ def sector_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "shared_dates", "correlation")
 
 
+def sector_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sector_pairs(P.sector_daily_returns(inputs.panel(spark, tables_dir)))
+
+
 def returns_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date by ticker matrix of daily returns (percent), one column per ticker.
 
@@ -165,3 +168,48 @@ def sector_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Date by sector matrix of equal-weighted daily returns; a NULL sector becomes column "null"."""
     daily = P.sector_daily_returns(inputs.panel(spark, tables_dir))
     return daily.groupBy("date").pivot("sector").agg(F.first("avg_daily_return")).orderBy("date")
+
+
+def dashboard_reports(panel: DataFrame, start=None, end=None, n: int = 10) -> dict[str, DataFrame]:
+    """Every table the dashboard page shows.  The overview and the yearly ranking see the whole
+    panel; the other reports see the rows within [start, end]."""
+    ranged = P.in_date_range(panel, start, end)
+    totals = P.latest_cumulative_return(ranged)
+    daily = P.sector_daily_returns(ranged)
+    overview = P.market_overview(panel)
+    return {
+        "market_overview": overview,
+        "market_sentiment": P.market_sentiment(overview),
+        "yearly_ranking": P.yearly_ranking(panel, n),
+        "top_volatile": P.top_volatile(ranged, n),
+        "top_performers": P.top_n(totals, "total_return", n).select("rank", "ticker", "total_return"),
+        "top_performer_series": P.top_performer_series(ranged, n),
+        "sector_returns": P.sector_returns(ranged),
+        "ticker_correlation": _ticker_pairs(ranged),
+        "sector_correlation": _sector_pairs(daily),
+        "monthly_performers": P.monthly_performers(P.monthly_returns(ranged)),
+        "summary_stats": P.summary_stats(ranged),
+    }
+
+
+def market_report(spark: SparkSession, tables_dir: str, start=None, end=None,
+                  out_dir: str | None = None) -> DataFrame:
+    """The whole dashboard as one batch job.
+
+    The panel is built once and written to the run folder, so every report reads the same
+    materialised rows instead of repeating the three-table join.  Each report is written as a
+    Parquet table under ``out_dir``; the result lists them: report, rows, path.
+    """
+    import os
+
+    from tickforge.session import fresh_dir
+    out_dir = out_dir or fresh_dir(spark, "market-report")
+    panel_path = os.path.join(out_dir, "_panel")
+    inputs.panel(spark, tables_dir).write.mode("overwrite").parquet(panel_path)
+    panel = spark.read.parquet(panel_path)
+    listing = []
+    for name, report in dashboard_reports(panel, start, end).items():
+        path = os.path.join(out_dir, name)
+        report.write.mode("overwrite").parquet(path)
+        listing.append((name, spark.read.parquet(path).count(), path))
+    return spark.createDataFrame(listing, "report string, rows bigint, path string")

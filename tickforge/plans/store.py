@@ -16,6 +16,8 @@ from tickforge.operators.joins import sized_broadcast
 from tickforge.operators.upsert import insert_ignore, upsert
 from tickforge.plans import inputs
 from tickforge.plans.bars import clean_bars, metrics_of
+from tickforge.session import fresh_dir
+from tickforge.sources.store import TableStore
 
 PRICE_KEYS = ["stock_id", "date"]
 PRICE_VALUES = ("open", "high", "low", "close")
@@ -43,18 +45,31 @@ def new_stocks(stocks: DataFrame, bars: DataFrame) -> DataFrame:
     return insert_ignore(stocks.select("id", "ticker", "name", "sector"), candidates)
 
 
-def stocks_insert_ignore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return new_stocks(inputs.stocks(spark, tables_dir), clean_bars(spark, tables_dir))
+def _publish_one(spark: SparkSession, name: str, df: DataFrame, store_dir: str | None) -> DataFrame:
+    """Commit ``df`` as table ``name`` of a store and return it as stored."""
+    store = TableStore(spark, store_dir or fresh_dir(spark, f"{name}-store"))
+    store.publish({name: df})
+    return store.read(name)
 
 
-def prices_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stocks_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Stored stocks plus the new tickers of clean bars, committed as the ``stocks`` table."""
+    stocks = new_stocks(inputs.stocks(spark, tables_dir), clean_bars(spark, tables_dir))
+    return _publish_one(spark, "stocks", stocks, store_dir)
+
+
+def prices_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Clean bars upserted into stored prices, committed as the ``daily_prices`` table."""
     incoming = stored_prices(clean_bars(spark, tables_dir), inputs.stocks(spark, tables_dir))
-    return upsert(inputs.prices(spark, tables_dir), incoming, PRICE_KEYS)
+    merged = upsert(inputs.prices(spark, tables_dir), incoming, PRICE_KEYS)
+    return _publish_one(spark, "daily_prices", merged, store_dir)
 
 
-def metrics_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+def metrics_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Fresh bar metrics upserted into stored metrics, committed as ``performance_metrics``."""
     incoming = stored_metrics(metrics_of(clean_bars(spark, tables_dir)), inputs.stocks(spark, tables_dir))
-    return upsert(inputs.metrics(spark, tables_dir), incoming, PRICE_KEYS)
+    merged = upsert(inputs.metrics(spark, tables_dir), incoming, PRICE_KEYS)
+    return _publish_one(spark, "performance_metrics", merged, store_dir)
 
 
 def price_drift(stored: DataFrame, incoming: DataFrame, stocks: DataFrame) -> DataFrame:
