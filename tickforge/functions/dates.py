@@ -15,7 +15,7 @@ def parse_bar_date(text: Column) -> Column:
     The shape is checked first, then the date part must be a real calendar date; any time of day
     is dropped.
     """
-    day = F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd")
+    day = F.substring(text, 1, 10).try_cast("date")
     return F.when(text.rlike(BAR_DATE_PATTERN), day)
 
 

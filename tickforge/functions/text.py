@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any kind (space, tab, CR, LF, vertical tab, form feed).
-# Spark's trim() only removes spaces, so tabs need a regular expression.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space characters removed from the edges of tickers and labels: space, tab, line feed,
+# carriage return, form feed and vertical tab.
+WHITESPACE = " \t\n\r\f\u000b"
 
 
 def strip_space(col: Column) -> Column:
-    """Remove leading and trailing white space, tabs included."""
-    return F.regexp_replace(col, _EDGE_SPACE, "")
+    """Remove leading and trailing white space, tabs included (a character-set trim, far
+    cheaper per row than a regular expression)."""
+    return F.trim(col, F.lit(WHITESPACE))
 
 
 def normalize_ticker(col: Column) -> Column:

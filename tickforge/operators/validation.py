@@ -37,7 +37,9 @@ def _price_missing(c: str) -> F.Column:
 
 def _price_out_of_range(c: str) -> F.Column:
     col = F.col(c)
-    return (col.isNotNull() & ~F.isnan(col)
+    # Only values within a cent of the limit need the (costly) decimal rounding; the cheap
+    # comparison comes first and short-circuits the rest.
+    return (col.isNotNull() & ~F.isnan(col) & (F.abs(col) >= F.lit(PRICE_LIMIT - 0.01))
             & (F.abs(F.round(col, 2)) >= F.lit(PRICE_LIMIT)))
 
 
@@ -71,16 +73,19 @@ def usable_records(records: DataFrame) -> DataFrame:
     return flagged.where(ok)
 
 
-def mapped_records(records: DataFrame, sectors: DataFrame) -> DataFrame:
-    """Usable records whose ticker is in the sector map, with the map's company and sector.
+def mapped_records(records: DataFrame, sectors: DataFrame, with_labels: bool = True) -> DataFrame:
+    """Usable records whose ticker is in the sector map.
 
-    Columns: ticker, date (date), open, high, low, close, volume, company, sector and the record
-    identity (file_modified, source_file, record_index).
+    Columns: ticker, date (date), open, high, low, close, volume, the record identity
+    (file_modified, source_file, record_index) and, with ``with_labels``, the map's company and
+    sector.
     """
     usable = usable_records(records).select(
         F.col("bar_ticker").alias("ticker"), F.col("bar_date").alias("date"),
         *PRICE_COLUMNS, "volume", "file_modified", "source_file", "record_index")
-    return usable.join(sized_broadcast(sectors.select("ticker", "company", "sector")), "ticker")
+    if with_labels:
+        return usable.join(sized_broadcast(sectors.select("ticker", "company", "sector")), "ticker")
+    return usable.join(sized_broadcast(sectors.select("ticker")), "ticker", "left_semi")
 
 
 def latest_version(mapped: DataFrame) -> DataFrame:
@@ -92,19 +97,22 @@ def latest_version(mapped: DataFrame) -> DataFrame:
     """
     version = F.struct(
         F.col("file_modified").alias("m"), F.col("source_file").alias("f"),
-        F.col("record_index").alias("i"),
-        *[F.col(c) for c in PRICE_COLUMNS], F.col("volume"),
-        F.col("company"), F.col("sector"))
+        F.col("record_index").alias("i"), *[F.col(c) for c in PRICE_COLUMNS], F.col("volume"))
     best = mapped.groupBy("ticker", "date").agg(F.max(version).alias("v"))
     return best.select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in PRICE_COLUMNS],
-                       F.col("v.volume").alias("volume"), F.col("v.company").alias("company"),
-                       F.col("v.sector").alias("sector"))
+                       F.col("v.volume").alias("volume"))
 
 
 def clean_bars(records: DataFrame, sectors: DataFrame) -> DataFrame:
     """Validated, mapped and deduplicated bars: ticker, date, open, high, low, close, volume,
-    company, sector."""
-    return latest_version(mapped_records(records, sectors))
+    company, sector.
+
+    Records are first reduced to mapped tickers (a semi-join), deduplicated, and only then given
+    the listing's company and sector, so the labels never travel through the shuffle.
+    """
+    latest = latest_version(mapped_records(records, sectors, with_labels=False))
+    labels = sized_broadcast(sectors.select("ticker", "company", "sector"))
+    return latest.join(labels, "ticker").select(*BAR_COLUMNS, "company", "sector")
 
 
 def bar_violations(records: DataFrame, sectors: DataFrame) -> DataFrame:
