@@ -213,3 +213,133 @@ def market_report(spark: SparkSession, tables_dir: str, start=None, end=None,
         report.write.mode("overwrite").parquet(path)
         listing.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(listing, "report string, rows bigint, path string")
+
+
+# DuckDB statements stating what the reports above return, over the input tables as views.
+PANEL_CTE = """
+panel AS (
+  SELECT s.ticker, s.name, s.sector, p.date, CAST(p.close AS DOUBLE) AS close,
+         CAST(p.volume AS DOUBLE) AS volume,
+         CAST(m.daily_return * 100 AS DOUBLE) AS daily_return,
+         CAST(m.cumulative_return * 100 AS DOUBLE) AS cumulative_return
+  FROM stock_store s JOIN price_store p ON s.id = p.stock_id
+  JOIN metric_store m ON p.stock_id = m.stock_id AND p.date = m.date
+),
+totals AS (
+  SELECT ticker, arg_max(cumulative_return, date) FILTER (WHERE cumulative_return IS NOT NULL)
+           AS total_return
+  FROM panel GROUP BY ticker
+)"""
+RANGED_CTE = PANEL_CTE + """,
+ranged AS (SELECT * FROM panel WHERE date BETWEEN DATE '2025-01-01' AND DATE '2025-12-31')"""
+
+
+def _ranked(source: str, value: str, order: str, n: int = 10) -> str:
+    return f"""SELECT CAST(row_number() OVER (ORDER BY {order}, ticker) AS INTEGER) AS rank, ticker, {value}
+FROM {source} QUALIFY rank <= {n}"""
+
+
+def _summary(source: str) -> str:
+    return f"""SELECT ticker,
+  round_even(avg(close), 4) AS avg_price, round_even(avg(daily_return), 4) AS avg_daily_return,
+  round_even(stddev_samp(daily_return), 4) AS volatility,
+  round_even(arg_max(cumulative_return, date) FILTER (WHERE cumulative_return IS NOT NULL), 4) AS total_return,
+  round_even(avg(volume), 4) AS avg_volume
+FROM {source} GROUP BY ticker"""
+
+
+def _yearly(cutoff_filter: str) -> str:
+    return "WITH " + PANEL_CTE + f""",
+kept AS (SELECT * FROM panel WHERE {cutoff_filter}),
+kept_totals AS (
+  SELECT ticker, arg_max(cumulative_return, date) FILTER (WHERE cumulative_return IS NOT NULL) AS total_return
+  FROM kept GROUP BY ticker
+),
+best AS ({_ranked('kept_totals', 'total_return', 'total_return DESC NULLS LAST')}),
+worst AS ({_ranked('kept_totals', 'total_return', 'total_return ASC NULLS LAST')})
+SELECT 'best' AS side, rank, ticker, total_return FROM best
+UNION ALL SELECT 'worst', rank, ticker, total_return FROM worst"""
+
+
+_VOL = "(SELECT ticker, stddev_samp(daily_return) AS volatility FROM {src} GROUP BY ticker)"
+
+REFERENCE_SQL = {
+    "analysis_panel": "WITH " + PANEL_CTE + "\nSELECT * FROM panel",
+    "ticker_volatility": "WITH " + PANEL_CTE + "\nSELECT * FROM " + _VOL.format(src="panel"),
+    "top_volatile": "WITH " + PANEL_CTE + "\n" + _ranked(
+        _VOL.format(src="panel"), "volatility", "round(volatility, 6) DESC NULLS LAST"),
+    "latest_cumulative_return": "WITH " + PANEL_CTE + "\nSELECT * FROM totals",
+    "top_performers": "WITH " + PANEL_CTE + "\n" + _ranked("totals", "total_return",
+                                                         "total_return DESC NULLS LAST"),
+    "worst_performers": "WITH " + PANEL_CTE + "\n" + _ranked("totals", "total_return",
+                                                           "total_return ASC NULLS LAST"),
+    "market_overview": "WITH " + PANEL_CTE + """
+SELECT (SELECT avg(daily_return) FROM panel) AS avg_daily_return,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE total_return > 0) / count(*) END AS green_pct,
+       CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE total_return <= 0) / count(*) END AS red_pct
+FROM totals""",
+    "market_sentiment": "WITH " + PANEL_CTE + """,
+shares AS (
+  SELECT CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE total_return > 0) / count(*) END AS g,
+         CASE WHEN count(*) > 0 THEN 100.0 * count(*) FILTER (WHERE total_return <= 0) / count(*) END AS r
+  FROM totals)
+SELECT 'Green Stocks' AS category, g AS percentage FROM shares
+UNION ALL SELECT 'Red Stocks', r FROM shares""",
+    "sector_returns": "WITH " + PANEL_CTE + """
+SELECT sector, avg(daily_return) AS avg_daily_return FROM panel GROUP BY sector""",
+    "sector_daily_returns": "WITH " + PANEL_CTE + """
+SELECT date, sector, avg(daily_return) AS avg_daily_return FROM panel GROUP BY date, sector""",
+    "monthly_returns": "WITH " + PANEL_CTE + """
+SELECT strftime(date, '%Y-%m') AS month, ticker, coalesce(sum(daily_return), 0) AS monthly_return
+FROM panel GROUP BY 1, 2""",
+    "monthly_performers": "WITH " + PANEL_CTE + """,
+monthly AS (
+  SELECT strftime(date, '%Y-%m') AS month, ticker, coalesce(sum(daily_return), 0) AS monthly_return
+  FROM panel GROUP BY 1, 2)
+SELECT month, 'gainers' AS side,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY monthly_return DESC, ticker) AS INTEGER) AS rank,
+       ticker, monthly_return
+FROM monthly QUALIFY rank <= 5
+UNION ALL
+SELECT month, 'losers',
+       CAST(row_number() OVER (PARTITION BY month ORDER BY monthly_return ASC, ticker) AS INTEGER),
+       ticker, monthly_return
+FROM monthly QUALIFY row_number() OVER (PARTITION BY month ORDER BY monthly_return ASC, ticker) <= 5""",
+    "panel_extent": "WITH " + PANEL_CTE + """
+SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS row_count,
+       count(DISTINCT strftime(date, '%Y-%m')) AS months FROM panel""",
+    "summary_stats": "WITH " + PANEL_CTE + "\n" + _summary("panel"),
+    "date_range_summary": "WITH " + RANGED_CTE + "\n" + _summary("ranged"),
+    "date_range_top_volatile": "WITH " + RANGED_CTE + "\n" + _ranked(
+        _VOL.format(src="ranged"), "volatility", "round(volatility, 6) DESC NULLS LAST"),
+    "date_range_sector_returns": "WITH " + RANGED_CTE + """
+SELECT sector, avg(daily_return) AS avg_daily_return FROM ranged GROUP BY sector""",
+    "yearly_ranking": _yearly("date >= (SELECT max(date) FROM panel) - INTERVAL 365 DAY"),
+    "yearly_ranking_as_of": _yearly(
+        "CAST(date AS TIMESTAMP) >= TIMESTAMP '2026-06-30 12:00:00' - INTERVAL 365 DAY"),
+    "top_performer_series": "WITH " + PANEL_CTE + """,
+top AS (""" + _ranked("totals", "total_return", "total_return DESC NULLS LAST") + """)
+SELECT ticker, date, daily_return, cumulative_return FROM panel WHERE ticker IN (SELECT ticker FROM top)""",
+    "rolling_volatility": "WITH " + PANEL_CTE + """
+SELECT ticker, date,
+  CASE WHEN count(daily_return) OVER w = 30 THEN stddev_samp(daily_return) OVER w END AS rolling_volatility
+FROM panel WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)""",
+    "ticker_correlation": "WITH " + PANEL_CTE + """,
+tickers AS (SELECT DISTINCT ticker FROM panel),
+pairs AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b FROM tickers a JOIN tickers b ON a.ticker <= b.ticker),
+joined AS (
+  SELECT x.ticker AS ticker_a, y.ticker AS ticker_b, x.daily_return AS rx, y.daily_return AS ry
+  FROM panel x JOIN panel y ON x.date = y.date AND x.ticker <= y.ticker
+  WHERE x.daily_return IS NOT NULL AND y.daily_return IS NOT NULL),
+stats AS (
+  SELECT ticker_a, ticker_b, count(*) AS n, avg(rx) AS mx, avg(ry) AS my FROM joined GROUP BY 1, 2),
+sums AS (
+  SELECT j.ticker_a, j.ticker_b, s.n, sum((rx - mx) * (ry - my)) AS sxy,
+         sum((rx - mx) * (rx - mx)) AS sxx, sum((ry - my) * (ry - my)) AS syy,
+         min(rx) = max(rx) AS flat_a, min(ry) = max(ry) AS flat_b
+  FROM joined j JOIN stats s USING (ticker_a, ticker_b) GROUP BY 1, 2, 3)
+SELECT p.ticker_a, p.ticker_b, coalesce(s.n, 0) AS shared_dates,
+       CASE WHEN s.n >= 2 AND NOT s.flat_a AND NOT s.flat_b
+            THEN greatest(-1.0, least(1.0, s.sxy / sqrt(s.sxx * s.syy))) END AS correlation
+FROM pairs p LEFT JOIN sums s USING (ticker_a, ticker_b)""",
+}
