@@ -4,11 +4,12 @@ import os
 
 import pytest
 
-from tickforge.plans import bars, dashboard
+from tickforge.plans import bars, dashboard, store
 from tests.compare import assert_same_rows, duck
 
 CASES = [(bars, name) for name in sorted(bars.REFERENCE_SQL)] + [
-    (dashboard, name) for name in sorted(dashboard.REFERENCE_SQL)]
+    (dashboard, name) for name in sorted(dashboard.REFERENCE_SQL)] + [
+    (store, name) for name in sorted(store.REFERENCE_SQL)]
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 
 def load_all() -> dict[str, str]:
-    from tickforge.plans import bars, dashboard
+    from tickforge.plans import bars, dashboard, store
     found: dict[str, str] = {}
-    for module in (bars, dashboard):
+    for module in (bars, dashboard, store):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

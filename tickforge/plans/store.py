@@ -144,3 +144,90 @@ def metric_check(prices: DataFrame, metrics: DataFrame) -> DataFrame:
 
 def metric_store_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metric_check(inputs.prices(spark, tables_dir), inputs.metrics(spark, tables_dir))
+
+
+# DuckDB statements stating what the jobs above return, over the input tables as views.
+def _price_cast(col: str) -> str:
+    return f"CAST(CAST({col} AS VARCHAR) AS DECIMAL(10,2))"
+
+
+def _metric_cast(col: str) -> str:
+    return f"TRY_CAST(CAST({col} AS VARCHAR) AS DECIMAL(10,4))"
+
+
+def _incoming_prices() -> str:
+    from tickforge.plans.bars import CLEAN_BARS_CTE
+    return "WITH " + CLEAN_BARS_CTE + f""",
+incoming AS (
+  SELECT s.id AS stock_id, c.date, {_price_cast('c.open')} AS open, {_price_cast('c.high')} AS high,
+         {_price_cast('c.low')} AS low, {_price_cast('c.close')} AS close, c.volume
+  FROM clean_bars c JOIN stock_store s ON c.ticker = s.ticker
+)"""
+
+
+def _incoming_metrics() -> str:
+    from tickforge.plans.bars import BAR_METRICS_CTE
+    return "WITH " + BAR_METRICS_CTE + f""",
+incoming AS (
+  SELECT s.id AS stock_id, b.date, {_metric_cast('b.daily_return')} AS daily_return,
+         {_metric_cast('b.volatility')} AS volatility,
+         {_metric_cast('b.cumulative_return')} AS cumulative_return
+  FROM bar_metrics b JOIN stock_store s ON b.ticker = s.ticker
+)"""
+
+
+_EXPECTED_METRICS = """
+expected_prev AS (
+  SELECT stock_id, date, CAST(close AS DOUBLE) AS close,
+         lag(CAST(close AS DOUBLE)) OVER (PARTITION BY stock_id ORDER BY date) AS prev_close
+  FROM price_store),
+expected_ret AS (
+  SELECT *, CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS r FROM expected_prev),
+expected AS (
+  SELECT stock_id, date, TRY_CAST(CAST(r AS VARCHAR) AS DECIMAL(10,4)) AS daily_return,
+         TRY_CAST(CAST(stddev_samp(r) OVER (PARTITION BY stock_id) AS VARCHAR) AS DECIMAL(10,4)) AS volatility,
+         TRY_CAST(CAST(CASE WHEN r IS NOT NULL THEN sum(r) OVER (PARTITION BY stock_id ORDER BY date
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) END AS VARCHAR) AS DECIMAL(10,4))
+           AS cumulative_return
+  FROM expected_ret)"""
+
+REFERENCE_SQL = {
+    "prices_upsert": _incoming_prices() + """
+SELECT * FROM price_store p
+WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.stock_id = p.stock_id AND i.date = p.date)
+UNION ALL SELECT * FROM incoming""",
+    "metrics_upsert": _incoming_metrics() + """
+SELECT * FROM metric_store m
+WHERE NOT EXISTS (SELECT 1 FROM incoming i WHERE i.stock_id = m.stock_id AND i.date = m.date)
+UNION ALL SELECT * FROM incoming""",
+    "price_store_drift": _incoming_prices() + """,
+stored AS (SELECT * FROM price_store WHERE stock_id IN (SELECT id FROM stock_store))
+SELECT coalesce(s.stock_id, i.stock_id) AS stock_id, coalesce(s.date, i.date) AS date,
+       CASE WHEN s.stock_id IS NULL THEN 'new' WHEN i.stock_id IS NULL THEN 'stored_only'
+            ELSE 'changed' END AS status,
+       s.close AS stored_close, i.close AS incoming_close
+FROM stored s FULL OUTER JOIN incoming i ON s.stock_id = i.stock_id AND s.date = i.date
+WHERE s.stock_id IS NULL OR i.stock_id IS NULL
+   OR (s.open, s.high, s.low, s.close, s.volume) IS DISTINCT FROM (i.open, i.high, i.low, i.close, i.volume)""",
+    "store_integrity": """
+WITH p AS (SELECT stock_id, date, count(*) AS n FROM price_store GROUP BY 1, 2),
+m AS (SELECT stock_id, date, count(*) AS n FROM metric_store GROUP BY 1, 2)
+SELECT 'price_store' AS source_table, stock_id, date, 'unknown_stock' AS rule FROM p
+  WHERE stock_id NOT IN (SELECT id FROM stock_store)
+UNION ALL SELECT 'metric_store', stock_id, date, 'unknown_stock' FROM m
+  WHERE stock_id NOT IN (SELECT id FROM stock_store)
+UNION ALL SELECT 'price_store', stock_id, date, 'duplicate_key' FROM p WHERE n > 1
+UNION ALL SELECT 'metric_store', stock_id, date, 'duplicate_key' FROM m WHERE n > 1
+UNION ALL SELECT 'price_store', stock_id, date, 'missing_metrics' FROM p
+  WHERE (stock_id, date) NOT IN (SELECT (stock_id, date) FROM m)
+UNION ALL SELECT 'metric_store', stock_id, date, 'missing_price' FROM m
+  WHERE (stock_id, date) NOT IN (SELECT (stock_id, date) FROM p)""",
+    "metric_store_check": "WITH " + _EXPECTED_METRICS + """
+SELECT coalesce(e.stock_id, s.stock_id) AS stock_id, coalesce(e.date, s.date) AS date,
+       CASE WHEN s.stock_id IS NULL THEN 'missing' WHEN e.stock_id IS NULL THEN 'extra'
+            ELSE 'differs' END AS status
+FROM expected e FULL OUTER JOIN metric_store s ON e.stock_id = s.stock_id AND e.date = s.date
+WHERE s.stock_id IS NULL OR e.stock_id IS NULL
+   OR (e.daily_return, e.volatility, e.cumulative_return)
+      IS DISTINCT FROM (s.daily_return, s.volatility, s.cumulative_return)""",
+}
