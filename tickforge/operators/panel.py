@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickforge.functions.dates import month_key
 from tickforge.functions.numeric import round_half_even
 from tickforge.operators.joins import sized_broadcast
+from tickforge.session import materialize
 
 PANEL_COLUMNS = ("ticker", "name", "sector", "date", "close", "volume", "daily_return",
                  "cumulative_return")
@@ -118,7 +119,13 @@ def monthly_returns(panel: DataFrame) -> DataFrame:
 
 
 def monthly_performers(monthly: DataFrame, n: int = 5) -> DataFrame:
-    """Top n gainers and bottom n losers of each month, ranked from 1, ties by ticker."""
+    """Top n gainers and bottom n losers of each month, ranked from 1, ties by ticker.
+
+    The monthly table is materialised once; each side then keeps its n rows per month with a
+    partial limit before the shuffle on the month (WindowGroupLimit), so only n rows per month
+    and partition move.
+    """
+    monthly = materialize(monthly)
     def side(name: str, order: Column) -> DataFrame:
         w = Window.partitionBy("month").orderBy(order, F.col("ticker"))
         return (monthly.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
@@ -166,7 +173,11 @@ def top_volatile(panel: DataFrame, n: int = 10) -> DataFrame:
 
 
 def best_and_worst(totals: DataFrame, n: int = 10, value: str = "total_return") -> DataFrame:
-    """The n highest ('best') and n lowest ('worst') rows of ``totals``."""
+    """The n highest ('best') and n lowest ('worst') rows of ``totals``.
+
+    ``totals`` (one row per ticker) is materialised once and both top-k read it.
+    """
+    totals = materialize(totals)
     best = top_n(totals, value, n, descending=True).select(F.lit("best").alias("side"), "rank", "ticker", value)
     worst = top_n(totals, value, n, descending=False).select(F.lit("worst").alias("side"), "rank", "ticker", value)
     return best.unionByName(worst)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every session of this library relies on.  ANSI mode stays as Spark ships it; the
 # operators use try_* functions where ANSI would throw.
@@ -64,3 +64,11 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the shared folder, for one run of one job."""
     return os.path.join(shared_dir(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a small intermediate result to the shared folder and read it back, so that several
+    branches of a job (for example the best and the worst of a ranking) read it instead of each
+    recomputing its whole lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
