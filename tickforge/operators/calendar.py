@@ -42,24 +42,38 @@ def calendar_table(bars: DataFrame, key: str = "ticker", date: str = "date",
     """One row per bar with the calendar columns and trading-day ordinals.
 
     The weekly ordinal groups by calendar year and ISO week by default; ``iso_year=True`` groups
-    by the ISO week-numbering year instead.  Every ordinal window partitions by the ticker first,
-    and Spark reuses one shuffle on the ticker for all of them.
+    by the ISO week-numbering year instead.  Month, quarter and year are contiguous runs in a
+    ticker's date order, so their ordinals come from one ordered pass (position minus the
+    position where the run started).  A (calendar year, ISO week) group can be split between
+    early January and late December, so the weekly ordinal keeps a window of its own.  One
+    shuffle on the ticker serves every window.
     """
-    # One shuffle on the ticker serves every window below: each partitions by the ticker first.
     out = calendar_parts(bars.select(key, date).repartition(key), date)
     week_year = F.expr(f"extract(YEAROFWEEK FROM {date})") if iso_year else F.col("year")
-    out = out.withColumn("_week_year", week_year)
-
-    def ordinal(*period):
-        return F.row_number().over(Window.partitionBy(key, *period).orderBy(date))
-
     w = Window.partitionBy(key).orderBy(date)
-    prev = F.lag(date).over(w)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = out.withColumns({
+        "_week_year": week_year,
+        "_pos": F.row_number().over(w),
+        "prev_trading_date": F.lag(date).over(w),
+    })
+    periods = {
+        "trading_day_of_month": (F.col("year"), F.col("month")),
+        "trading_day_of_quarter": (F.col("year"), F.col("quarter")),
+        "trading_day_of_year": (F.col("year"),),
+    }
+    starts = {}
+    for name, period in periods.items():
+        label = F.struct(*period)
+        changed = F.lag(label).over(w).isNull() | (F.lag(label).over(w) != label)
+        starts[f"_start_{name}"] = F.when(changed, F.col("_pos"))
+    out = out.withColumns(starts)
+    out = out.withColumns({
+        name: (F.col("_pos") - F.max(f"_start_{name}").over(running) + 1).cast("int")
+        for name in periods})
     out = out.withColumns({
-        "trading_day_of_week": ordinal("_week_year", "week_of_year"),
-        "trading_day_of_month": ordinal("year", "month"),
-        "trading_day_of_quarter": ordinal("year", "quarter"),
-        "trading_day_of_year": ordinal("year"),
-        "prev_trading_date": prev,
-    }).withColumn("days_since_last_trade", F.datediff(F.col(date), F.col("prev_trading_date")))
+        "trading_day_of_week": F.row_number().over(
+            Window.partitionBy(key, "_week_year", "week_of_year").orderBy(date)),
+        "days_since_last_trade": F.datediff(F.col(date), F.col("prev_trading_date")),
+    })
     return out.select(key, date, *CALENDAR_COLUMNS)

@@ -29,10 +29,13 @@ def simple_return(close: Column, prev_close: Column) -> Column:
     return F.try_divide(close, prev_close) - F.lit(1.0)
 
 
-def full_window_mean(col: str, key: str, order: str, n: int) -> Column:
-    """Mean of this row and the n - 1 before it; NULL until n non-null values exist."""
+def full_window_mean(col: str, key: str, order: str, n: int, position: Column | None = None) -> Column:
+    """Mean of this row and the n - 1 before it; NULL while fewer than n rows exist.
+
+    ``position`` is the row's 1-based position in its series, when already computed."""
     w = _trailing(key, order, n)
-    return F.when(F.count(col).over(w) == n, F.avg(col).over(w))
+    pos = position if position is not None else F.row_number().over(_ordered(key, order))
+    return F.when(pos >= n, F.avg(col).over(w))
 
 
 def bar_metrics(bars: DataFrame, key: str = "ticker", order: str = "date", close: str = "close",
@@ -46,16 +49,21 @@ def bar_metrics(bars: DataFrame, key: str = "ticker", order: str = "date", close
     """
     w = _ordered(key, order)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = bars.withColumn("prev_close", F.lag(close).over(w))
+    out = bars.withColumns({"prev_close": F.lag(close).over(w), "_pos": F.row_number().over(w)})
     out = out.withColumn("daily_return", simple_return(F.col(close), F.col("prev_close")))
     cols = {
         "volatility": F.stddev_samp("daily_return").over(_full(key)),
         "cumulative_return": F.when(F.col("daily_return").isNotNull(),
                                     F.sum("daily_return").over(running)),
     }
-    for n in ma_windows:
-        cols[f"ma{n}"] = full_window_mean(close, key, order, n)
-    return out.withColumns(cols)
+    if ma_windows:
+        # Moving means as differences of one running sum: O(1) per row for every window size,
+        # where a sliding frame re-aggregates its n rows for each row.
+        out = out.withColumn("_sum", F.sum(close).over(running))
+        for n in ma_windows:
+            earlier = F.coalesce(F.lag("_sum", n).over(w), F.lit(0.0))
+            cols[f"ma{n}"] = F.when(F.col("_pos") >= n, (F.col("_sum") - earlier) / F.lit(float(n)))
+    return out.withColumns(cols).drop("_pos", "_sum")
 
 
 def rolling_volatility(panel: DataFrame, value: str = "daily_return", n: int = 30,

@@ -70,10 +70,16 @@ def bar_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def calendar_table(spark: SparkSession, tables_dir: str, export_dir: str | None = None) -> DataFrame:
-    """Calendar features of every clean bar, exported as CSV with a header row."""
-    table = C.calendar_table(clean_bars(spark, tables_dir))
-    path = export_dir or fresh_dir(spark, "calendar-table")
-    export_csv(table, path)
+    """Calendar features of every clean bar, exported as CSV with a header row.
+
+    The table is computed once into the run folder; the CSV export and the result read it.
+    """
+    import os
+    run = fresh_dir(spark, "calendar-table")
+    staged = os.path.join(run, "table")
+    C.calendar_table(clean_bars(spark, tables_dir)).write.mode("overwrite").parquet(staged)
+    table = spark.read.parquet(staged)
+    export_csv(table, export_dir or os.path.join(run, "csv"))
     return table
 
 
