@@ -150,3 +150,25 @@ def test_moving_averages_need_full_windows(spark):
     vol = sorted(I.rolling_volatility(I.bar_metrics(df), n=30).collect(), key=lambda r: r.date)
     assert vol[29].rolling_volatility is None and vol[30].rolling_volatility is not None
     assert not math.isnan(vol[59].rolling_volatility)
+
+
+def test_small_helpers(spark):
+    from tickforge.functions.dates import format_date
+    from tickforge.functions.numeric import format_percent, round_half_even, to_metric, to_price
+    from tickforge.operators.panel import month_slice
+    from tickforge.sources.tables import union_sources
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([(1.005, 0.00125, 2.5e-5, dt.date(2024, 1, 5))],
+                               "p double, m double, e double, d date")
+    row = df.select(to_price(F.col("p")).alias("p"), to_metric(F.col("m")).alias("m"),
+                    round_half_even(F.col("e") * 10).alias("e"), format_percent(F.lit(12.3)).alias("f"),
+                    format_date(F.col("d")).alias("d")).first()
+    assert float(row.p) == 1.01 and float(row.m) == 0.0013 and row.e == 0.0002
+    assert row.f == "12.30%"
+    assert row.d == "2024-01-05"
+    monthly = spark.createDataFrame([("2024-01", "A", 1.0), ("2024-02", "A", 2.0)],
+                                    "month string, ticker string, monthly_return double")
+    assert month_slice(monthly, "2024-02").count() == 1
+    a = spark.createDataFrame([(1, "x")], "id int, t string")
+    b = spark.createDataFrame([(2,)], "id int")
+    assert sorted(tuple(r) for r in union_sources(a, b).collect()) == [(1, "x"), (2, None)]

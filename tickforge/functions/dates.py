@@ -38,3 +38,8 @@ def year_week(d: Column) -> Column:
 def weekday_monday0(d: Column) -> Column:
     """Day of week with Monday = 0 and Sunday = 6."""
     return F.weekday(d)
+
+
+def format_date(d: Column) -> Column:
+    """ISO date text, ``yyyy-MM-dd``."""
+    return F.date_format(d, "yyyy-MM-dd")

@@ -40,3 +40,8 @@ def round_half_up(col: Column, places: int) -> Column:
 def finite_or_null(col: Column) -> Column:
     """Turn NaN and infinities into NULL."""
     return F.when(~F.isnan(col) & (F.abs(col) != F.lit(float("inf"))), col)
+
+
+def format_percent(col: Column) -> Column:
+    """A percentage as text with two decimals, such as ``12.34%``."""
+    return F.format_string("%.2f%%", col)

@@ -118,6 +118,11 @@ def monthly_returns(panel: DataFrame) -> DataFrame:
             .select("month", "ticker", "monthly_return"))
 
 
+def month_slice(monthly: DataFrame, month: str) -> DataFrame:
+    """The rows of one month (``yyyy-MM``) of a monthly result; the filter reaches the scan."""
+    return monthly.where(F.col("month") == F.lit(month))
+
+
 def monthly_performers(monthly: DataFrame, n: int = 5) -> DataFrame:
     """Top n gainers and bottom n losers of each month, ranked from 1, ties by ticker.
 

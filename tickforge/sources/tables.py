@@ -22,3 +22,12 @@ def table_path(tables_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table.  Projection and filters of later operators reach this scan."""
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def union_sources(*frames: DataFrame) -> DataFrame:
+    """Stack record sources by column name; a column missing from a source becomes NULL and
+    duplicates stay (UNION ALL)."""
+    result = frames[0]
+    for frame in frames[1:]:
+        result = result.unionByName(frame, allowMissingColumns=True)
+    return result
