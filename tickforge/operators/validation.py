@@ -115,16 +115,35 @@ def clean_bars(records: DataFrame, sectors: DataFrame) -> DataFrame:
     return latest.join(labels, "ticker").select(*BAR_COLUMNS, "company", "sector")
 
 
-def bar_violations(records: DataFrame, sectors: DataFrame) -> DataFrame:
-    """One row per (source_file, record_index, rule) for every rule a record breaks."""
+RAW_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
+
+
+def violation_rows(records: DataFrame, sectors: DataFrame) -> DataFrame:
+    """One row per rule a raw record breaks, carrying the record's identity and raw values.
+
+    Repeated copies of a record give repeated rows; deduplicate on
+    (source_file, record_index, rule).
+    """
     flagged = with_rule_flags(records)
     known = sized_broadcast(sectors.select(F.col("ticker").alias("bar_ticker"),
                                            F.lit(True).alias("mapped")))
     flagged = flagged.join(known, "bar_ticker", "left").withColumn(
         "unmapped_ticker", F.col("bar_ticker").isNotNull() & F.col("mapped").isNull())
-    rules = F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES])
-    return (flagged.select("source_file", "record_index", F.explode(F.array_compact(rules)).alias("rule"))
-            .distinct())
+    rules = F.array_compact(F.array(*[F.when(F.col(r), F.lit(r)) for r in RULES]))
+    return flagged.select("source_file", "record_index", F.explode(rules).alias("rule"), *RAW_COLUMNS)
+
+
+def bar_violations(records: DataFrame, sectors: DataFrame) -> DataFrame:
+    """One row per (source_file, record_index, rule) for every rule a record breaks."""
+    return violation_rows(records, sectors).select("source_file", "record_index", "rule").distinct()
+
+
+def quarantine_rows(records: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Every rejected record with the rule it breaks (one row per record and rule).
+
+    Only violating rows are shuffled; valid records never leave their scan task.
+    """
+    return violation_rows(records, sectors).dropDuplicates(["source_file", "record_index", "rule"])
 
 
 def unmapped_tickers(records: DataFrame, sectors: DataFrame) -> DataFrame:

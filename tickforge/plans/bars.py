@@ -40,10 +40,8 @@ def bar_violations(spark: SparkSession, tables_dir: str, quarantine_dir: str | N
     """
     records = inputs.records(spark, tables_dir)
     sectors = inputs.sectors(spark, tables_dir)
-    rules = V.bar_violations(records, sectors)
-    raw = records.dropDuplicates(["source_file", "record_index"])
     path = quarantine_dir or fresh_dir(spark, "quarantine")
-    rules.join(raw, ["source_file", "record_index"]).write.mode("overwrite").parquet(path)
+    V.quarantine_rows(records, sectors).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("source_file", "record_index", "rule")
 
 

@@ -47,10 +47,7 @@ def _fact_layout(df: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame, sectors: DataFrame) -> DataFrame:
     """Each rejected raw record with the rule it breaks (one row per rule)."""
-    rules = V.bar_violations(records, sectors)
-    raw = records.select("source_file", "record_index", "ticker", "date", "open", "high", "low",
-                         "close", "volume").dropDuplicates(["source_file", "record_index"])
-    return rules.join(raw, ["source_file", "record_index"]).select(*QUARANTINE_COLUMNS)
+    return V.quarantine_rows(records, sectors).select(*QUARANTINE_COLUMNS)
 
 
 def loaded_view(stocks: DataFrame, prices: DataFrame, metrics: DataFrame,

@@ -97,9 +97,7 @@ def apply_bar_batch(state: BarState, records: DataFrame, sectors: DataFrame, bat
     """Apply one micro-batch of raw bar records to the state."""
     spark = state.spark
     stage = os.path.join(state.root, "_staging", f"batch={batch_id}")
-    rules = V.bar_violations(records, sectors)
-    raw = records.dropDuplicates(["source_file", "record_index"])
-    (rules.join(raw, ["source_file", "record_index"]).write.mode("overwrite")
+    (V.quarantine_rows(records, sectors).write.mode("overwrite")
      .parquet(os.path.join(state.path("quarantine"), f"batch={batch_id}")))
 
     candidates = batch_candidates(records, sectors).withColumn("bucket", state.bucket_of(F.col("ticker")))
