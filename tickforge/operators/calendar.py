@@ -57,17 +57,16 @@ def calendar_table(bars: DataFrame, key: str = "ticker", date: str = "date",
         "_pos": F.row_number().over(w),
         "prev_trading_date": F.lag(date).over(w),
     })
+    # Integer keys of the contiguous periods; a run starts where the key changes.
     periods = {
-        "trading_day_of_month": (F.col("year"), F.col("month")),
-        "trading_day_of_quarter": (F.col("year"), F.col("quarter")),
-        "trading_day_of_year": (F.col("year"),),
+        "trading_day_of_month": F.col("year") * 12 + F.col("month"),
+        "trading_day_of_quarter": F.col("year") * 4 + F.col("quarter"),
+        "trading_day_of_year": F.col("year"),
     }
-    starts = {}
-    for name, period in periods.items():
-        label = F.struct(*period)
-        changed = F.lag(label).over(w).isNull() | (F.lag(label).over(w) != label)
-        starts[f"_start_{name}"] = F.when(changed, F.col("_pos"))
-    out = out.withColumns(starts)
+    out = out.withColumns({
+        f"_start_{name}": F.when(F.coalesce(F.lag(period).over(w) != period, F.lit(True)),
+                                 F.col("_pos"))
+        for name, period in periods.items()})
     out = out.withColumns({
         name: (F.col("_pos") - F.max(f"_start_{name}").over(running) + 1).cast("int")
         for name in periods})
