@@ -2,11 +2,10 @@
 
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from tickforge.operators.upsert import dense_index, insert_ignore, upsert
-from tickforge.plans import dashboard, exchange, inputs, loads, store
+from tickforge.plans import bars, dashboard, exchange, inputs, loads, store
 from tickforge.session import fresh_dir
 from tickforge.sources.store import TableStore
 
@@ -69,8 +68,7 @@ def test_incremental_load_twice_changes_nothing(spark, sf0001):
 
 def test_bar_load(spark, sf0001):
     out = loads.bar_load(spark, sf0001)
-    assert out.count() == inputs.records(spark, sf0001).transform(
-        lambda r: __import__("tickforge.plans.bars", fromlist=["x"]).clean_bars(spark, sf0001)).count()
+    assert out.count() == bars.clean_bars(spark, sf0001).count()
     per_ticker = out.groupBy("ticker").agg(F.count_distinct("stock_id").alias("n"))
     assert per_ticker.where("n != 1").count() == 0
     assert out.where(F.col("close").isNull()).count() == 0
@@ -79,7 +77,7 @@ def test_bar_load(spark, sf0001):
 def test_prices_upsert_then_drift_only_stored_rows(spark, sf0001):
     merged = store.prices_upsert(spark, sf0001)
     stocks = inputs.stocks(spark, sf0001)
-    incoming = store.stored_prices(__import__("tickforge.plans.bars", fromlist=["x"]).clean_bars(spark, sf0001), stocks)
+    incoming = store.stored_prices(bars.clean_bars(spark, sf0001), stocks)
     drift = store.price_drift(merged, incoming, stocks)
     assert {r.status for r in drift.select("status").distinct().collect()} <= {"stored_only"}
 
