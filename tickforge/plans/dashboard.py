@@ -263,6 +263,27 @@ UNION ALL SELECT 'worst', rank, ticker, total_return FROM worst"""
 
 _VOL = "(SELECT ticker, stddev_samp(daily_return) AS volatility FROM {src} GROUP BY ticker)"
 
+
+def _pairs_sql(source: str, key: str, value: str, a: str, b: str, index: str = "date") -> str:
+    """Pearson correlation of every pair of series in ``source`` over their shared ``index``
+    values, by a self-join (the obvious formulation, fine for checking small tables)."""
+    return f"""keys AS (SELECT DISTINCT {key} AS k FROM {source}),
+pairs AS (SELECT x.k AS {a}, y.k AS {b} FROM keys x JOIN keys y ON x.k <= y.k),
+joined AS (
+  SELECT x.{key} AS {a}, y.{key} AS {b}, x.{value} AS rx, y.{value} AS ry
+  FROM {source} x JOIN {source} y ON x.{index} = y.{index} AND x.{key} <= y.{key}
+  WHERE x.{value} IS NOT NULL AND y.{value} IS NOT NULL),
+stats AS (SELECT {a}, {b}, count(*) AS n, avg(rx) AS mx, avg(ry) AS my FROM joined GROUP BY 1, 2),
+sums AS (
+  SELECT j.{a}, j.{b}, s.n, sum((rx - mx) * (ry - my)) AS sxy,
+         sum((rx - mx) * (rx - mx)) AS sxx, sum((ry - my) * (ry - my)) AS syy,
+         min(rx) = max(rx) AS flat_a, min(ry) = max(ry) AS flat_b
+  FROM joined j JOIN stats s USING ({a}, {b}) GROUP BY 1, 2, 3)
+SELECT p.{a}, p.{b}, coalesce(s.n, 0) AS shared_dates,
+       CASE WHEN s.n >= 2 AND NOT s.flat_a AND NOT s.flat_b
+            THEN greatest(-1.0, least(1.0, s.sxy / sqrt(s.sxx * s.syy))) END AS correlation
+FROM pairs p LEFT JOIN sums s USING ({a}, {b})"""
+
 REFERENCE_SQL = {
     "analysis_panel": "WITH " + PANEL_CTE + "\nSELECT * FROM panel",
     "ticker_volatility": "WITH " + PANEL_CTE + "\nSELECT * FROM " + _VOL.format(src="panel"),
@@ -324,22 +345,14 @@ SELECT ticker, date, daily_return, cumulative_return FROM panel WHERE ticker IN
 SELECT ticker, date,
   CASE WHEN count(daily_return) OVER w = 30 THEN stddev_samp(daily_return) OVER w END AS rolling_volatility
 FROM panel WINDOW w AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)""",
-    "ticker_correlation": "WITH " + PANEL_CTE + """,
-tickers AS (SELECT DISTINCT ticker FROM panel),
-pairs AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b FROM tickers a JOIN tickers b ON a.ticker <= b.ticker),
-joined AS (
-  SELECT x.ticker AS ticker_a, y.ticker AS ticker_b, x.daily_return AS rx, y.daily_return AS ry
-  FROM panel x JOIN panel y ON x.date = y.date AND x.ticker <= y.ticker
-  WHERE x.daily_return IS NOT NULL AND y.daily_return IS NOT NULL),
-stats AS (
-  SELECT ticker_a, ticker_b, count(*) AS n, avg(rx) AS mx, avg(ry) AS my FROM joined GROUP BY 1, 2),
-sums AS (
-  SELECT j.ticker_a, j.ticker_b, s.n, sum((rx - mx) * (ry - my)) AS sxy,
-         sum((rx - mx) * (rx - mx)) AS sxx, sum((ry - my) * (ry - my)) AS syy,
-         min(rx) = max(rx) AS flat_a, min(ry) = max(ry) AS flat_b
-  FROM joined j JOIN stats s USING (ticker_a, ticker_b) GROUP BY 1, 2, 3)
-SELECT p.ticker_a, p.ticker_b, coalesce(s.n, 0) AS shared_dates,
-       CASE WHEN s.n >= 2 AND NOT s.flat_a AND NOT s.flat_b
-            THEN greatest(-1.0, least(1.0, s.sxy / sqrt(s.sxx * s.syy))) END AS correlation
-FROM pairs p LEFT JOIN sums s USING (ticker_a, ticker_b)""",
+    "ticker_correlation": "WITH " + PANEL_CTE + ",\n" + _pairs_sql("panel", "ticker", "daily_return",
+                                                                   "ticker_a", "ticker_b"),
+    "date_range_ticker_correlation": "WITH " + RANGED_CTE + ",\n" + _pairs_sql(
+        "ranged", "ticker", "daily_return", "ticker_a", "ticker_b"),
+    "sector_correlation": "WITH " + PANEL_CTE + """,
+daily AS (SELECT date, coalesce('0' || sector, '1') AS k, avg(daily_return) AS v FROM panel GROUP BY 1, 2),
+labelled AS (WITH """ + _pairs_sql("daily", "k", "v", "a", "b", index="date") + """)
+SELECT CASE WHEN a LIKE '0%' THEN substr(a, 2) END AS sector_a,
+       CASE WHEN b LIKE '0%' THEN substr(b, 2) END AS sector_b, shared_dates, correlation
+FROM labelled""",
 }
