@@ -88,3 +88,11 @@ def test_jdbc_round_trip_returns_the_panel(spark, sf0001):
     cols = expected.columns
     assert got.columns == cols
     assert rows(got, *cols) == rows(expected, *cols)
+
+
+def test_broadcast_only_within_measured_bounds(spark):
+    from tickforge.operators.joins import has_at_most
+    df = spark.createDataFrame([(i, "x" * 100) for i in range(50)], "id int, s string")
+    assert has_at_most(df, 50, 10_000)
+    assert not has_at_most(df, 49, 10_000)
+    assert not has_at_most(df, 50, 4_000)
