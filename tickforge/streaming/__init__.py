@@ -3,4 +3,9 @@
 Each job keeps its progress in a streaming checkpoint and applies every micro-batch with
 ``foreachBatch`` through idempotent writes keyed by the batch id or by a maximum-version merge,
 so a restart after a stop neither skips nor double-applies input.
+
+No watermark bounds the state: a restated bar may arrive months after the original and must
+still replace it, so current bars live in Parquet tables partitioned by a hash bucket of the
+ticker rather than in the streaming state store, and each micro-batch rewrites only the buckets
+it touches.
 """
