@@ -66,8 +66,8 @@ def full_refresh(records: DataFrame, listings: DataFrame, run_dir: str) -> dict[
     sectors = sector_map(listings)
     clean = _stage(V.clean_bars(records, sectors), os.path.join(run_dir, "clean_bars"))
     names = clean.groupBy("ticker").agg(F.first("company").alias("name"), F.first("sector").alias("sector"))
-    stocks = _stage(dense_index(names, "ticker", start=1, name="id").select("id", "ticker", "name", "sector"),
-                    os.path.join(run_dir, "stocks"))
+    # dense_index materialises its result, so the ids are fixed before both facts use them.
+    stocks = dense_index(names, "ticker", start=1, name="id").select("id", "ticker", "name", "sector")
     return {
         "stocks": stocks,
         "daily_prices": _fact_layout(stored_prices(clean, stocks)),
