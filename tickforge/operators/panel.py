@@ -139,6 +139,26 @@ def monthly_performers(monthly: DataFrame, n: int = 5) -> DataFrame:
             .unionByName(side("losers", F.col("monthly_return").asc_nulls_last())))
 
 
+def sector_rotation(panel: DataFrame) -> DataFrame:
+    """Each month's sectors ranked by equal-weighted monthly return.
+
+    A sector's monthly return is the mean of its tickers' monthly returns (plain sums of daily
+    returns), so every ticker weighs the same; ``tickers`` counts them.  Ranked from 1, highest
+    first, NULL last, ties by sector; a NULL sector is a group of its own.
+    """
+    keys = _keys(panel)
+    per_ticker = (panel.withColumn("month", month_key(F.col("date")))
+                  .groupBy(*keys, "month")
+                  .agg(F.coalesce(F.sum("daily_return"), F.lit(0.0)).alias("r"),
+                       F.first("sector").alias("sector")))
+    sectors = (per_ticker.groupBy("month", "sector")
+               .agg(F.avg("r").alias("monthly_return"), F.count(F.lit(1)).alias("tickers")))
+    w = Window.partitionBy("month").orderBy(F.col("monthly_return").desc_nulls_last(),
+                                            F.col("sector").asc_nulls_last())
+    return sectors.withColumn("rank", F.row_number().over(w)).select(
+        "month", "rank", "sector", "monthly_return", "tickers")
+
+
 def panel_extent(panel: DataFrame) -> DataFrame:
     """First and last date, number of rows and number of distinct months."""
     return panel.agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"),

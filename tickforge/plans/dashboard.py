@@ -70,6 +70,11 @@ def monthly_performers(spark: SparkSession, tables_dir: str, n: int = 5) -> Data
     return P.monthly_performers(P.monthly_returns(inputs.panel(spark, tables_dir)), n)
 
 
+def sector_rotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly ranking of sectors by the equal-weighted return of their tickers."""
+    return P.sector_rotation(inputs.panel(spark, tables_dir))
+
+
 def panel_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.panel_extent(inputs.panel(spark, tables_dir))
 
@@ -326,6 +331,18 @@ SELECT month, 'losers',
        CAST(row_number() OVER (PARTITION BY month ORDER BY monthly_return ASC, ticker) AS INTEGER),
        ticker, monthly_return
 FROM monthly QUALIFY row_number() OVER (PARTITION BY month ORDER BY monthly_return ASC, ticker) <= 5""",
+    "sector_rotation": "WITH " + PANEL_CTE + """,
+per_ticker AS (
+  SELECT strftime(date, '%Y-%m') AS month, ticker, any_value(sector) AS sector,
+         coalesce(sum(daily_return), 0) AS r
+  FROM panel GROUP BY 1, 2),
+sectors AS (
+  SELECT month, sector, avg(r) AS monthly_return, count(*) AS tickers FROM per_ticker GROUP BY 1, 2)
+SELECT month,
+       CAST(row_number() OVER (PARTITION BY month ORDER BY monthly_return DESC NULLS LAST,
+                               sector ASC NULLS LAST) AS INTEGER) AS rank,
+       sector, monthly_return, tickers
+FROM sectors""",
     "panel_extent": "WITH " + PANEL_CTE + """
 SELECT min(date) AS first_date, max(date) AS last_date, count(*) AS row_count,
        count(DISTINCT strftime(date, '%Y-%m')) AS months FROM panel""",
