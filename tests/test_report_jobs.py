@@ -46,3 +46,11 @@ def test_returns_pivot_unpivots_to_the_panel(spark, tables):
     want = rows(panel.where(F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return"))
     assert got == want
     assert sorted(tickers) == sorted(r.ticker for r in panel.select("ticker").distinct().collect())
+
+
+def test_command_line_lists_every_job():
+    from tickforge.__main__ import available_jobs
+    jobs = available_jobs()
+    for name in ("top_volatile", "bar_load", "incremental_load", "market_report", "yaml_scan",
+                 "ticker_correlation", "jdbc_round_trip", "calendar_table"):
+        assert name in jobs
