@@ -133,11 +133,17 @@ def date_range_ticker_correlation(spark: SparkSession, tables_dir: str, start=DE
     return _ticker_pairs(P.in_date_range(inputs.panel(spark, tables_dir), start, end))
 
 
-def approx_ticker_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All-pairs correlation in single precision: half the memory and shuffle of the exact job,
-    with errors far below 0.02 for series sharing 250 or more dates."""
+def approx_ticker_correlation(spark: SparkSession, tables_dir: str, block_size: int = 1024) -> DataFrame:
+    """All-pairs correlation in single precision, for universes where the exact job is costly.
+
+    Single precision halves each block's memory, so blocks can be twice as large at the same
+    memory; every series is then copied to half as many block pairs, and each copy is half the
+    size: about a quarter of the exact job's shuffle.  Rounding errors stay far below 0.02 for
+    series sharing 250 or more dates.
+    """
     panel = inputs.panel(spark, tables_dir)
-    pairs = pairwise_correlation(panel, "ticker", "date", "daily_return", dtype="float32")
+    pairs = pairwise_correlation(panel, "ticker", "date", "daily_return", dtype="float32",
+                                 block_size=block_size)
     return pairs.select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "correlation")
 
 
