@@ -54,3 +54,14 @@ def test_command_line_lists_every_job():
     for name in ("top_volatile", "bar_load", "incremental_load", "market_report", "yaml_scan",
                  "ticker_correlation", "jdbc_round_trip", "calendar_table"):
         assert name in jobs
+
+
+def test_sector_pivot_unpivots_to_sector_daily_returns(spark, tables):
+    wide = dashboard.sector_pivot(spark, tables)
+    sectors = [c for c in wide.columns if c != "date"]
+    long = wide.select("date", F.explode(F.map_from_arrays(
+        F.array(*[F.lit(s) for s in sectors]), F.array(*[F.col(f"`{s}`") for s in sectors]))))
+    got = rows(long.where(F.col("value").isNotNull()).select("key", "date", "value"))
+    daily = dashboard.sector_daily_returns(spark, tables).where(F.col("avg_daily_return").isNotNull())
+    want = rows(daily.select(F.coalesce("sector", F.lit("null")), "date", "avg_daily_return"))
+    assert got == want
