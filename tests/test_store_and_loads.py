@@ -96,3 +96,25 @@ def test_broadcast_only_within_measured_bounds(spark):
     assert has_at_most(df, 50, 10_000)
     assert not has_at_most(df, 49, 10_000)
     assert not has_at_most(df, 50, 4_000)
+
+
+def test_incremental_load_recomputes_touched_stocks(spark, sf0001):
+    run = fresh_dir(spark, "incremental-exact-test")
+    out = loads.apply_delivery(inputs.bar_files(spark, sf0001), inputs.listings(spark, sf0001),
+                               inputs.stocks(spark, sf0001), inputs.prices(spark, sf0001),
+                               inputs.metrics(spark, sf0001), run)
+    parsed = spark.read.parquet(os.path.join(run, "clean_bars"))
+    stocks = out["stocks"]
+    incoming = store.stored_prices(parsed, stocks)
+    prices = out["daily_prices"]
+    # Every incoming bar is stored as delivered (rounded).
+    assert incoming.join(prices, ["stock_id", "date", "open", "high", "low", "close", "volume"],
+                         "left_anti").count() == 0
+    # Touched stocks carry metrics recomputed from their updated prices.
+    touched = incoming.select("stock_id").distinct()
+    check = store.metric_check(prices.join(touched, "stock_id", "left_semi"),
+                               out["performance_metrics"].join(touched, "stock_id", "left_semi"))
+    assert check.count() == 0
+    # Other stocks keep their stored metric rows exactly.
+    kept = inputs.metrics(spark, sf0001).join(touched, "stock_id", "left_anti")
+    assert kept.exceptAll(out["performance_metrics"]).count() == 0
