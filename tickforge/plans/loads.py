@@ -78,15 +78,16 @@ def full_refresh(records: DataFrame, listings: DataFrame, run_dir: str) -> dict[
 
 
 def publish_load(spark: SparkSession, tables: dict[str, DataFrame], store_dir: str,
-                 export_dir: str | None, exported: tuple[str, ...]) -> TableStore:
+                 export_dir: str | None, exported: tuple[str, ...]) -> tuple[TableStore, int]:
+    """Commit the load's tables as one version, then export the requested ones as CSV."""
     store = TableStore(spark, store_dir)
     stored = {k: v for k, v in tables.items() if k != "calendar_table"}
-    store.publish(stored)
+    version = store.publish(stored)
     if export_dir:
         for name in exported:
-            source = tables[name] if name == "calendar_table" else store.read(name)
+            source = tables[name] if name == "calendar_table" else store.read(name, version)
             export_csv(source, os.path.join(export_dir, name))
-    return store
+    return store, version
 
 
 def bar_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
@@ -101,10 +102,10 @@ def bar_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
     export_dir = export_dir or os.path.join(run_dir, "exports")
     tables = full_refresh(inputs.records(spark, tables_dir), inputs.listings(spark, tables_dir),
                           os.path.join(run_dir, "staging"))
-    store = publish_load(spark, tables, store_dir, export_dir,
-                         ("stocks", "daily_prices", "performance_metrics", "calendar_table"))
-    return loaded_view(store.read("stocks"), store.read("daily_prices"),
-                       store.read("performance_metrics"))
+    store, version = publish_load(spark, tables, store_dir, export_dir,
+                                  ("stocks", "daily_prices", "performance_metrics", "calendar_table"))
+    return loaded_view(store.read("stocks", version), store.read("daily_prices", version),
+                       store.read("performance_metrics", version))
 
 
 def apply_delivery(files: DataFrame, listings: DataFrame, stocks: DataFrame, prices: DataFrame,
@@ -147,6 +148,6 @@ def incremental_load(spark: SparkSession, tables_dir: str, store_dir: str | None
                             inputs.stocks(spark, tables_dir), inputs.prices(spark, tables_dir),
                             inputs.metrics(spark, tables_dir), os.path.join(run_dir, "staging"))
     store = TableStore(spark, store_dir)
-    store.publish(tables)
-    return loaded_view(store.read("stocks"), store.read("daily_prices"),
-                       store.read("performance_metrics"), how="left")
+    version = store.publish(tables)
+    return loaded_view(store.read("stocks", version), store.read("daily_prices", version),
+                       store.read("performance_metrics", version), how="left")

@@ -48,8 +48,8 @@ def new_stocks(stocks: DataFrame, bars: DataFrame) -> DataFrame:
 def _publish_one(spark: SparkSession, name: str, df: DataFrame, store_dir: str | None) -> DataFrame:
     """Commit ``df`` as table ``name`` of a store and return it as stored."""
     store = TableStore(spark, store_dir or fresh_dir(spark, f"{name}-store"))
-    store.publish({name: df})
-    return store.read(name)
+    version = store.publish({name: df})
+    return store.read(name, version)
 
 
 def stocks_insert_ignore(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
