@@ -65,5 +65,5 @@ def test_bar_stream_late_records_never_override(spark):
     assert closes == [(dt.date(2026, 1, 2), 12.0), (dt.date(2026, 1, 3), 13.0)]
     metrics = sorted((r.date, r.daily_return) for r in state.metrics().collect())
     assert metrics[0][1] is None and abs(metrics[1][1] - (13.0 / 12.0 - 1)) < 1e-12
-    quarantined = spark.read.parquet(state.path("quarantine")).select("rule").collect()
+    quarantined = state.quarantine().select("rule").collect()
     assert [r.rule for r in quarantined] == ["bad_date"]

@@ -12,17 +12,15 @@ State lives in Parquet tables partitioned by ``bucket``, a hash of the ticker.
 5. recomputes, per touched bucket, the partial sums and counts of daily returns per
    (date, sector), from which the sector daily returns are a small aggregate.
 
-Only touched buckets are read and rewritten (dynamic partition overwrite).  Each step stages its
-result in the batch's own folder before replacing the buckets, because Spark cannot overwrite a
-table it is reading.  Because the merge is a maximum, replaying a batch after a stop at any
-point gives the same state.
+Only touched buckets are read and written: the new version references the other buckets'
+folders from earlier versions, and no file is ever overwritten or deleted.  A batch becomes
+visible at once when its version is committed (tagged with the batch id), so a replay after a
+stop either finds the batch committed and does nothing, or redoes it from the previous state.
 """
 
 from __future__ import annotations
 
-import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickforge.operators import indicators as I
 from tickforge.operators import validation as V
 from tickforge.operators.joins import sized_broadcast
+from tickforge.sources.store import TableStore
 
 BAR_STATE_SCHEMA = ("ticker string, date date, open double, high double, low double, "
                     "close double, volume bigint, company string, sector string, "
@@ -38,46 +37,40 @@ METRIC_STATE_SCHEMA = ("ticker string, date date, close double, prev_close doubl
                        "daily_return double, volatility double, cumulative_return double, "
                        "ma20 double, ma50 double, bucket int")
 SECTOR_PART_SCHEMA = "date date, sector string, s double, c bigint, bucket int"
+QUARANTINE_SCHEMA = ("source_file string, record_index int, rule string, ticker string, "
+                     "date string, open double, high double, low double, close double, volume bigint")
 VERSION = ("file_modified", "source_file", "record_index")
 VALUES = ("open", "high", "low", "close", "volume", "company", "sector")
 
 
 class BarState:
-    """The state folder of one bar stream."""
+    """The state of one bar stream: a ``TableStore`` whose tables ``bars``, ``metrics`` and
+    ``sector_parts`` are bucketed by ticker hash and whose ``quarantine`` has one part per
+    micro-batch.  Each applied micro-batch is one committed version tagged with its id."""
 
     def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.buckets = buckets
-
-    def path(self, table: str) -> str:
-        return os.path.join(self.root, table)
+        self.store = TableStore(spark, self.root)
 
     def read(self, table: str, schema: str, buckets: list[int] | None = None) -> DataFrame:
-        try:
-            df = self.spark.read.schema(schema).parquet(self.path(table))
-        except AnalysisException:
-            df = self.spark.createDataFrame([], schema)
-        if buckets is not None:
-            df = df.where(F.col("bucket").isin(buckets))
-        return df
+        if table not in self.store.parts():
+            return self.spark.createDataFrame([], schema)
+        return self.store.read(table, keys=buckets)
 
     def bucket_of(self, ticker: F.Column) -> F.Column:
         return F.pmod(F.xxhash64(ticker), F.lit(self.buckets)).cast("int")
 
-    def replace_buckets(self, table: str, df: DataFrame, staging: str) -> None:
-        """Replace the buckets present in ``df`` (staged first, then swapped in)."""
-        df.write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.parquet(staging)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("bucket").parquet(self.path(table)))
-
     def bars(self) -> DataFrame:
         return self.read("bars", BAR_STATE_SCHEMA).select(*V.BAR_COLUMNS, "company", "sector")
 
     def metrics(self) -> DataFrame:
         return self.read("metrics", METRIC_STATE_SCHEMA).drop("bucket")
 
+    def quarantine(self) -> DataFrame:
+        return self.read("quarantine", QUARANTINE_SCHEMA)
+
     def sector_daily_returns(self) -> DataFrame:
         parts = self.read("sector_parts", SECTOR_PART_SCHEMA)
         return (parts.groupBy("date", "sector")
@@ -94,40 +87,52 @@ def batch_candidates(records: DataFrame, sectors: DataFrame) -> DataFrame:
 
 def apply_bar_batch(state: BarState, records: DataFrame, sectors: DataFrame, batch_id: int,
                     with_metrics: bool = True, with_sectors: bool = True) -> None:
-    """Apply one micro-batch of raw bar records to the state."""
-    spark = state.spark
-    stage = os.path.join(state.root, "_staging", f"batch={batch_id}")
-    (V.quarantine_rows(records, sectors).write.mode("overwrite")
-     .parquet(os.path.join(state.path("quarantine"), f"batch={batch_id}")))
+    """Apply one micro-batch of raw bar records to the state, as one committed version.
 
-    candidates = batch_candidates(records, sectors).withColumn("bucket", state.bucket_of(F.col("ticker")))
-    candidates.write.mode("overwrite").parquet(os.path.join(stage, "candidates"))
-    candidates = spark.read.parquet(os.path.join(stage, "candidates"))
-    touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    current = state.read("bars", BAR_STATE_SCHEMA, touched)
-    version = F.struct(*[F.col(c) for c in VERSION], *[F.col(c) for c in VALUES])
-    merged = (current.unionByName(candidates.select(*current.columns))
-              .groupBy("bucket", "ticker", "date").agg(F.max(version).alias("v"))
-              .select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in VALUES + VERSION], "bucket"))
-    state.replace_buckets("bars", merged, os.path.join(stage, "bars"))
-    if not (with_metrics or with_sectors):
+    A batch whose version is already committed (a replay after a stop) changes nothing.
+    """
+    spark, store = state.spark, state.store
+    tag = f"batch-{batch_id}"
+    if store.committed(tag):
         return
+    parts, schemas = store.parts(), store.schemas()
+
+    rejected = V.quarantine_rows(records, sectors)
+    parts.setdefault("quarantine", {})[str(batch_id)] = store.write(rejected, "quarantine")
+    schemas["quarantine"] = rejected.schema
 
-    bars = state.read("bars", BAR_STATE_SCHEMA, touched)
-    metrics = I.bar_metrics(bars.select("bucket", "ticker", "date", "close"))
-    state.replace_buckets("metrics", metrics.select(
-        "ticker", "date", "close", "prev_close", "daily_return", "volatility", "cumulative_return",
-        "ma20", "ma50", "bucket"), os.path.join(stage, "metrics"))
-    if with_sectors:
-        fresh = state.read("metrics", METRIC_STATE_SCHEMA, touched)
-        labels = bars.select("ticker", "date", "sector")
-        parts = (fresh.join(labels, ["ticker", "date"])
-                 .groupBy("bucket", "date", "sector")
-                 .agg(F.sum("daily_return").alias("s"), F.count("daily_return").alias("c")))
-        state.replace_buckets("sector_parts", parts.select("date", "sector", "s", "c", "bucket"),
-                              os.path.join(stage, "sector_parts"))
+    candidates = batch_candidates(records, sectors).withColumn("bucket", state.bucket_of(F.col("ticker")))
+    candidates = spark.read.parquet(store.write(candidates, "candidates"))
+    touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
+    if touched:
+        current = state.read("bars", BAR_STATE_SCHEMA, touched)
+        version = F.struct(*[F.col(c) for c in VERSION], *[F.col(c) for c in VALUES])
+        merged = (current.unionByName(candidates.select(*current.columns))
+                  .groupBy("bucket", "ticker", "date").agg(F.max(version).alias("v"))
+                  .select("ticker", "date", *[F.col(f"v.{c}").alias(c) for c in VALUES + VERSION],
+                          "bucket"))
+        written = store.write_buckets(merged, "bars", touched)
+        parts.setdefault("bars", {}).update(written)
+        schemas["bars"] = merged.schema
+        if with_metrics or with_sectors:
+            bars = spark.read.schema(merged.schema).parquet(*sorted(set(written.values())))
+            metrics = I.bar_metrics(bars.select("bucket", "ticker", "date", "close")).select(
+                "ticker", "date", "close", "prev_close", "daily_return", "volatility",
+                "cumulative_return", "ma20", "ma50", "bucket")
+            written = store.write_buckets(metrics, "metrics", touched)
+            parts.setdefault("metrics", {}).update(written)
+            schemas["metrics"] = metrics.schema
+            if with_sectors:
+                fresh = spark.read.schema(metrics.schema).parquet(*sorted(set(written.values())))
+                sector_parts = (fresh.join(bars.select("ticker", "date", "sector"), ["ticker", "date"])
+                                .groupBy("bucket", "date", "sector")
+                                .agg(F.sum("daily_return").alias("s"),
+                                     F.count("daily_return").alias("c"))
+                                .select("date", "sector", "s", "c", "bucket"))
+                parts.setdefault("sector_parts", {}).update(
+                    store.write_buckets(sector_parts, "sector_parts", touched))
+                schemas["sector_parts"] = sector_parts.schema
+    store.commit(parts, schemas, tag)
 
 
 def start_bar_stream(records: DataFrame, sectors: DataFrame, state: BarState, checkpoint_dir: str,
