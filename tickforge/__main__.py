@@ -4,7 +4,7 @@
 
 ``JOB`` is the name of a job function in ``tickforge.plans`` (for example ``top_volatile``,
 ``bar_load`` or ``market_report``); ``TABLES_DIR`` holds the input tables as Parquet; the result
-is written to ``OUTPUT``.
+is written to ``OUTPUT``, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"tickforge-{args.job}", master=args.master)
     result = jobs[args.job](spark, args.tables_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write
     if args.format == "csv":
         writer.option("header", True).csv(args.output)
     else:

@@ -35,13 +35,14 @@ def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bar_violations(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Every (source_file, record_index, rule) broken by a raw record.
 
-    The violating records, with their rules, are written to ``quarantine_dir`` (a fresh folder
-    by default) so they can be inspected and replayed; the result is read back from there.
+    The violating records, with their rules, are written to ``quarantine_dir`` (a new folder;
+    a fresh one by default) so they can be inspected and replayed; the result is read back
+    from there.
     """
     records = inputs.records(spark, tables_dir)
     sectors = inputs.sectors(spark, tables_dir)
     path = quarantine_dir or fresh_dir(spark, "quarantine")
-    V.quarantine_rows(records, sectors).write.mode("overwrite").parquet(path)
+    V.quarantine_rows(records, sectors).write.parquet(path)
     return spark.read.parquet(path).select("source_file", "record_index", "rule")
 
 
@@ -75,7 +76,7 @@ def calendar_table(spark: SparkSession, tables_dir: str, export_dir: str | None
     import os
     run = fresh_dir(spark, "calendar-table")
     staged = os.path.join(run, "table")
-    C.calendar_table(clean_bars(spark, tables_dir)).write.mode("overwrite").parquet(staged)
+    C.calendar_table(clean_bars(spark, tables_dir)).write.parquet(staged)
     table = spark.read.parquet(staged)
     export_csv(table, export_dir or os.path.join(run, "csv"))
     return table

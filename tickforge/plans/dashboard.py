@@ -209,19 +209,20 @@ def market_report(spark: SparkSession, tables_dir: str, start=None, end=None,
 
     The panel is built once and written to the run folder, so every report reads the same
     materialised rows instead of repeating the three-table join.  Each report is written as a
-    Parquet table under ``out_dir``; the result lists them: report, rows, path.
+    Parquet table under ``out_dir`` (a new folder; a fresh one by default); the result lists
+    them: report, rows, path.
     """
     import os
 
     from tickforge.session import fresh_dir
     out_dir = out_dir or fresh_dir(spark, "market-report")
     panel_path = os.path.join(out_dir, "_panel")
-    inputs.panel(spark, tables_dir).write.mode("overwrite").parquet(panel_path)
+    inputs.panel(spark, tables_dir).write.parquet(panel_path)
     panel = spark.read.parquet(panel_path)
     listing = []
     for name, report in dashboard_reports(panel, start, end).items():
         path = os.path.join(out_dir, name)
-        report.write.mode("overwrite").parquet(path)
+        report.write.parquet(path)
         listing.append((name, spark.read.parquet(path).count(), path))
     return spark.createDataFrame(listing, "report string, rows bigint, path string")
 

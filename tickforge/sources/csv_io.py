@@ -13,5 +13,7 @@ def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV files with a header row, written in parallel by the executors."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as CSV files with a header row, written in parallel by the executors.
+
+    ``path`` must not exist yet: an export never replaces earlier files."""
+    df.write.option("header", True).csv(path)
