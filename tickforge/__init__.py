@@ -8,4 +8,12 @@ panel.  Every operator is a ``DataFrame -> DataFrame`` function, so plans stay l
 sees the whole query.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in Python workers (the YAML parser, the correlation kernel) are shipped by
+# value, so executors need not have this package installed or on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
