@@ -95,7 +95,13 @@ def apply_bar_batch(state: BarState, records: DataFrame, sectors: DataFrame, bat
     tag = f"batch-{batch_id}"
     if store.committed(tag):
         return
-    parts, schemas = store.parts(), store.schemas()
+    base, parts, schemas = store.snapshot()
+
+    def current_buckets(table: str, schema: str, buckets: list[int]) -> DataFrame:
+        folders = sorted({parts[table][str(b)] for b in buckets if str(b) in parts.get(table, {})})
+        if not folders:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schemas[table]).parquet(*folders)
 
     rejected = V.quarantine_rows(records, sectors)
     parts.setdefault("quarantine", {})[str(batch_id)] = store.write(rejected, "quarantine")
@@ -105,7 +111,7 @@ def apply_bar_batch(state: BarState, records: DataFrame, sectors: DataFrame, bat
     candidates = spark.read.parquet(store.write(candidates, "candidates"))
     touched = [r["bucket"] for r in candidates.select("bucket").distinct().collect()]
     if touched:
-        current = state.read("bars", BAR_STATE_SCHEMA, touched)
+        current = current_buckets("bars", BAR_STATE_SCHEMA, touched)
         version = F.struct(*[F.col(c) for c in VERSION], *[F.col(c) for c in VALUES])
         merged = (current.unionByName(candidates.select(*current.columns))
                   .groupBy("bucket", "ticker", "date").agg(F.max(version).alias("v"))
@@ -132,7 +138,7 @@ def apply_bar_batch(state: BarState, records: DataFrame, sectors: DataFrame, bat
                 parts.setdefault("sector_parts", {}).update(
                     store.write_buckets(sector_parts, "sector_parts", touched))
                 schemas["sector_parts"] = sector_parts.schema
-    store.commit(parts, schemas, tag)
+    store.commit(parts, schemas, tag, based_on=base)
 
 
 def start_bar_stream(records: DataFrame, sectors: DataFrame, state: BarState, checkpoint_dir: str,
