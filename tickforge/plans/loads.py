@@ -95,11 +95,13 @@ def bar_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
     """Full refresh from ``bar_records`` and ``listings``; returns the loaded rows.
 
     Writes the store (a new committed version), the quarantine, and CSV exports of stocks,
-    daily_prices, performance_metrics and the calendar table.
+    daily_prices, performance_metrics and the calendar table.  Exports go to a new sub-folder of
+    ``export_dir`` named after the run, so a rerun never replaces an earlier export.
     """
     run_dir = fresh_dir(spark, "bar-load")
     store_dir = store_dir or os.path.join(run_dir, "store")
-    export_dir = export_dir or os.path.join(run_dir, "exports")
+    export_dir = (os.path.join(export_dir, os.path.basename(run_dir)) if export_dir
+                  else os.path.join(run_dir, "exports"))
     tables = full_refresh(inputs.records(spark, tables_dir), inputs.listings(spark, tables_dir),
                           os.path.join(run_dir, "staging"))
     store, version = publish_load(spark, tables, store_dir, export_dir,
