@@ -65,3 +65,23 @@ def test_sector_pivot_unpivots_to_sector_daily_returns(spark, tables):
     daily = dashboard.sector_daily_returns(spark, tables).where(F.col("avg_daily_return").isNotNull())
     want = rows(daily.select(F.coalesce("sector", F.lit("null")), "date", "avg_daily_return"))
     assert got == want
+
+
+def test_command_line_run_from_another_folder(data_dir, tmp_path):
+    """The runner works when started outside the repository: worker code is shipped by value."""
+    import subprocess
+    import sys
+
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = tmp_path / "top"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    args = ["approx_ticker_correlation", os.path.join(data_dir, "sf0.001"), str(out),
+            "--format", "csv", "--master", "local[2]"]
+    # Only the driver process has the package on its path; the Python workers do not.
+    script = (f"import sys; sys.path.insert(0, {root!r}); "
+              f"from tickforge.__main__ import main; main({args!r})")
+    done = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env,
+                          capture_output=True, text=True, timeout=600)
+    assert done.returncode == 0, done.stderr[-2000:]
+    lines = [line for f in out.glob("*.csv") for line in f.read_text().splitlines()]
+    assert lines and lines[0] == "ticker_a,ticker_b,correlation"
