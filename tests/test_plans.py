@@ -48,3 +48,10 @@ def test_per_stock_reports_reuse_the_panel_partitioning(spark, tables):
 def test_filters_reach_the_scans(spark, tables):
     text = plan(dashboard.date_range_summary(spark, tables))
     assert text.count("GreaterThanOrEqual(date,2025-01-01)") == 2
+
+
+@pytest.mark.parametrize("job", ["ticker_correlation", "sector_correlation", "market_overview",
+                                 "yearly_ranking", "top_performer_series"])
+def test_no_cross_joins(spark, tables, job):
+    text = plan(getattr(dashboard, job)(spark, tables))
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
