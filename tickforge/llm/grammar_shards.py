@@ -35,7 +35,7 @@ def _slots(pairs: np.ndarray) -> np.ndarray:
     return ((pairs * MIX) >> np.uint64(64 - SLOTS)).astype(np.int64)
 
 
-def compress(ids: np.ndarray, least: int = 8, gain: float = 0.005) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def compress(ids: np.ndarray, least: int = 8, gain: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """Re-Pair over one shard: symbols, rules as rows (left, right), expansion lengths, and the
     symbol of the first rule.
 

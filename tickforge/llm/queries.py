@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickforge.llm import grammar_shards, packing
+from tickforge.llm import containment, grammar_shards, nearest, ngram_join, packing, stratified
 from tickforge.llm.tokens import read_tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -30,3 +31,25 @@ def token_shards(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of at most 1,024 tokens."""
     return packing.pack(table(spark, tables_dir, "documents"), tokenizer(tokenizer_dir), END_ID, 1024)
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose sets of five-word n-grams are at least 0.8 similar."""
+    return ngram_join.ngram_join(table(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Find the benchmark items that any document contains."""
+    return containment.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def mixed_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
+    """Deal all documents to shards of equal row counts and equal source mixture."""
+    dealt = stratified.stratified_shards(table(spark, tables_dir, "documents"), shards)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return nearest.nearest(table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)

@@ -2,8 +2,8 @@
 
 A byte-level BPE tokenizer never merges across the start of a white-space run that follows a
 non-space character, so a text is the sequence of its ``white space + word`` chunks and equal
-chunks have equal ids.  Each distinct chunk goes through the tokenizer once; the ids of a text are
-then gathered with NumPy.  The result equals encoding the whole text at once.  Tokenizers of other
+chunks have equal ids.  The tokenizer's model sees each distinct word once; the ids of a text are then
+gathered with NumPy.  The result equals encoding the whole text at once.  Tokenizers of other
 kinds encode every text whole.
 """
 
@@ -13,15 +13,19 @@ import json
 import re
 import sys
 import zlib
-from itertools import islice
+from itertools import chain, islice
 from types import ModuleType
 
 import numpy as np
+import regex
 from tokenizers import Tokenizer
 
 # Unicode's white space, which byte-level split patterns treat as \s.
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
+# The split pattern of byte-level BPE vocabularies: no merge crosses its matches.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+
 
 def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Concatenate the slices ``flat[start:start + length]``."""
@@ -39,6 +43,27 @@ class _Codes(dict):
         return code
 
 
+class _Slices:
+    """Slices of one growing array of ids."""
+
+    def __init__(self):
+        self.flat, self.used = np.empty(1 << 16, np.uint32), 0
+        self.starts, self.lengths = np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def append(self, values: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
+        while self.used + len(values) > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
+        self.flat[self.used:self.used + len(values)] = values
+        self.starts = np.concatenate([self.starts, self.used + starts])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.used += len(values)
+
+    def add(self, ids: list[list[int]]):
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        self.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())),
+                    np.cumsum(lengths) - lengths, lengths)
+
+
 class TextEncoder:
     """Encodes batches of texts, appending ``end_id`` to each; ``None`` counts as empty text.
 
@@ -46,7 +71,7 @@ class TextEncoder:
     encoded again when they return.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, max_chunks: int = 800_000):
+    def __init__(self, tokenizer_json: str, end_id: int, max_chunks: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         self.end_id = end_id
@@ -55,56 +80,69 @@ class TextEncoder:
         split = spec.get("pre_tokenizer") or {}
         self.by_chunk = (split.get("type") == "ByteLevel" and split.get("use_regex", True)
                          and not split.get("add_prefix_space") and not spec.get("normalizer"))
-        vocabulary = self.tokenizer.get_vocab()
-        self.space_led = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.space_led[[i for token, i in vocabulary.items() if token[0] == "\u0120"]] = True
+        # Byte-level models see each byte as a visible character.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        hidden = [b for b in range(256) if b not in shown]
+        self.visible = {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(hidden)}
         self.chunks = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
         self._forget()
 
     def _forget(self):
-        self.codes = _Codes()
-        self.flat = np.empty(1 << 16, np.uint32)
-        self.used = 0
-        self.starts = np.empty(0, np.int64)
-        self.lengths = np.empty(0, np.int64)
-        self.opens = np.empty(0, bool)      # chunk is empty or begins with white space
-        self.closes = np.empty(0, bool)     # chunk is empty or ends with white space
+        self.codes, self.words = _Codes(), _Codes()
+        self.chunk_ids, self.word_ids = _Slices(), _Slices()
+        self.inner = np.empty(0, np.uint8)      # 1: begins, 2: ends with white space (or is empty)
+
+    def _word_slices(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Where ``word_ids`` holds each word's ids, running the BPE model on new words only."""
+        known = len(self.words)
+        codes = np.fromiter(map(self.words.__getitem__, words), np.int64, len(words))
+        if len(self.words) > known:
+            new = list(islice(reversed(self.words), len(self.words) - known))[::-1]
+            mapped = "\0".join(new).encode().decode("latin-1").translate(self.visible).split(self.visible[0])
+            model = self.tokenizer.model.tokenize
+            self.word_ids.add([[token.id for token in model(word)] for word in mapped])
+        return self.word_ids.starts[codes], self.word_ids.lengths[codes]
 
     def _learn(self):
         """Encode the keys seen for the first time.  A string stands for itself after a space, a
         1-tuple for exactly its text, and ``None`` for the end of a text."""
-        known = len(self.starts)
+        known = len(self.chunk_ids.starts)
         if len(self.codes) == known:
             return
         new = list(islice(reversed(self.codes), len(self.codes) - known))[::-1]
-        plain = ["" if k is None else k[0] if isinstance(k, tuple) else k for k in new]
-        opens = np.fromiter((not p or p[0].isspace() for p in plain), bool, len(plain))
-        closes = np.fromiter((not p or p[-1].isspace() for p in plain), bool, len(plain))
-        led = np.fromiter((isinstance(k, str) for k in new), bool, len(new))
-        # Space-led words go through the tokenizer as one text; each begins at a token that begins
-        # with a space.
-        together = np.flatnonzero(led & ~opens & ~closes)
-        joined = "".join([" " + plain[i] for i in together])
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
-        begins = np.flatnonzero(self.space_led[ids])
-        lengths = np.zeros(len(new), np.int64)
-        starts = np.zeros(len(new), np.int64)
-        starts[together] = begins
-        lengths[together] = np.diff(begins, append=len(ids))
-        alone = np.flatnonzero(~(led & ~opens & ~closes))
-        single = [[self.end_id] if new[i] is None else
-                  self.tokenizer.encode((" " if led[i] else "") + plain[i], add_special_tokens=False).ids for i in alone]
-        lengths[alone] = [len(x) for x in single]
-        starts[alone] = len(ids) + np.cumsum(lengths[alone]) - lengths[alone]
-        values = np.concatenate([ids, np.array([x for i in single for x in i], np.uint32)])
-        while self.used + len(values) > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.empty_like(self.flat)])
-        self.flat[self.used:self.used + len(values)] = values
-        self.starts = np.concatenate([self.starts, self.used + starts])
-        self.used += len(values)
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.opens = np.concatenate([self.opens, opens])
-        self.closes = np.concatenate([self.closes, closes])
+        kind, words, others, rest = np.zeros(len(new), np.uint8), [], [], []
+        inner = np.zeros(len(new), np.uint8)
+        for i, key in enumerate(new):
+            if key.__class__ is str and key.isalpha():
+                words.append(" " + key)
+                continue
+            text = "" if key is None else key if key.__class__ is str else key[0]
+            inner[i] = (not text or text[0].isspace()) + 2 * (not text or text[-1].isspace())
+            if key.__class__ is str and not inner[i] and "\0" not in text:
+                kind[i] = 1
+                others.append(text)
+            else:
+                kind[i] = 2
+                whole = " " + text if key.__class__ is str else text
+                rest.append([self.end_id] if key is None else
+                            self.tokenizer.encode(whole, add_special_tokens=False).ids)
+        values, lengths = [], np.zeros(len(new), np.int64)
+        starts, sizes = self._word_slices(words)
+        values.append(gather(self.word_ids.flat, starts, sizes))
+        lengths[kind == 0] = sizes
+        if others:
+            pieces = SPLIT.findall(" " + " ".join(others))
+            starts, sizes = self._word_slices(pieces)
+            values.append(gather(self.word_ids.flat, starts, sizes))
+            first = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
+            lengths[kind == 1] = np.add.reduceat(sizes, first)
+        values.append(np.array([x for ids in rest for x in ids], np.uint32))
+        lengths[kind == 2] = [len(ids) for ids in rest]
+        order = np.argsort(kind, kind="stable")                # the order in which values were added
+        starts = np.empty(len(new), np.int64)
+        starts[order] = np.cumsum(lengths[order]) - lengths[order]
+        self.chunk_ids.append(np.concatenate(values), starts, lengths)
+        self.inner = np.concatenate([self.inner, inner])
 
     def _codes_of(self, keys: list) -> np.ndarray:
         codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))
@@ -131,7 +169,7 @@ class TextEncoder:
         codes = self._codes_of(keys)
         ends = np.cumsum(counts)
         # A space inside a longer white-space run is no chunk boundary: such texts are cut by rule.
-        inner = self.closes[codes[:-1]] & self.opens[codes[1:]]
+        inner = (self.inner[codes[:-1]] & 2 > 0) & (self.inner[codes[1:]] & 1 > 0)
         inner[ends[:-1] - 1] = False
         inner[ends - 2] = False
         mixed = np.unique(np.searchsorted(ends, np.flatnonzero(inner), side="right"))
@@ -145,9 +183,9 @@ class TextEncoder:
                 counts[i] = len(own)
             codes = np.concatenate([*parts, codes[at:]])
             ends = np.cumsum(counts)
-        lengths = self.lengths[codes]
+        lengths = self.chunk_ids.lengths[codes]
         total = np.concatenate([[0], np.cumsum(lengths)])
-        return gather(self.flat, self.starts[codes], lengths), total[np.concatenate([[0], ends])]
+        return gather(self.chunk_ids.flat, self.chunk_ids.starts[codes], lengths), total[np.concatenate([[0], ends])]
 
 
 def portions(texts: list, limit: int = 2_000_000):
