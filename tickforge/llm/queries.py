@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import containment, grammar_shards, nearest, ngram_join, packing, stratified
+from tickforge.llm import containment, grammar_shards, language, nearest, ngram_join, packing, page_text, stratified, suffix_tree
 from tickforge.llm.tokens import read_tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -53,3 +53,25 @@ def mixed_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> Data
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return nearest.nearest(table(spark, tables_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predict every document's language, learning from three quarters of the labelled ones."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, learning from six sevenths of them."""
+    held_out = "crc32(cast(doc_id as string)) % 7 = 2"
+    found = suffix_tree.score_texts(table(spark, tables_dir, "documents"), f"NOT ({held_out})")
+    return found.select("doc_id", F.expr(held_out).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                        "base_score", "score")
+
+
+def main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = table(spark, tables_dir, "pages")
+    return page_text.extract_text(pages, page_text.train(pages))
