@@ -113,6 +113,16 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel | None:
     return LanguageModel.fit(np.stack([np.frombuffer(r["shares"], np.float32) for r in rows]), [r["lang"] for r in rows])
 
 
+def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's language, score and lead over the runner-up."""
+    known = np.array([bool(model and t and LETTER.search(t)) for t in texts], bool)
+    names, score, lead = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts)), np.zeros(len(texts))
+    if known.any():
+        best, score[known], lead[known] = model.predict(features([t for t, k in zip(texts, known) if k]))
+        names[known] = [model.languages[b] for b in best]
+    return names, score, lead
+
+
 def identify(docs: DataFrame, model: LanguageModel | None, ambiguous: float = 0.1) -> DataFrame:
     """Predict the language of every whole text of ``docs`` (``doc_id``, ``text``).
 
@@ -122,19 +132,27 @@ def identify(docs: DataFrame, model: LanguageModel | None, ambiguous: float = 0.
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = sent.value
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for begin, end in portions(texts):
-                some = texts[begin:end]
-                known = np.array([bool(model and t and LETTER.search(t)) for t in some])
-                names, score, lead = np.full(len(some), UNDETERMINED, object), np.zeros(len(some)), np.zeros(len(some))
-                if known.any():
-                    best, score[known], lead[known] = model.predict(features([t for t, k in zip(some, known) if k]))
-                    names[known] = [model.languages[b] for b in best]
+                names, score, lead = predict(sent.value, texts[begin:end])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(begin, end - begin), pa.array(names, pa.string()),
                      pa.array(score), pa.array(lead < ambiguous)], ["doc_id", "lang_pred", "score", "ambiguous"])
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
             .mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean"))
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` has a language."""
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for begin, end in portions(texts):
+                names = predict(sent.value, texts[begin:end])[0]
+                yield batch.slice(begin, end - begin).filter(pa.array(names != UNDETERMINED, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
