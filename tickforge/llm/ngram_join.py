@@ -99,6 +99,8 @@ def compare(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, similar
             others = member[np.concatenate([np.arange(first[g], first[g + 1]) for g in own])]
             others = place[others]
             shared[row] += np.bincount(others[others >= 0], minlength=len(right))
+    both = place[left] >= 0
+    shared[both, place[left][both]] = sizes[left][both]
     union = sizes[left][:, None] + sizes[right][None, :] - shared
     return shared >= similarity * union - 1e-6
 

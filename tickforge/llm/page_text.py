@@ -179,60 +179,68 @@ def label_articles(page: Page) -> bool:
     return "1" in page.labels
 
 
+class Forest:
+    """The trees of many pages as arrays, with messages passed level by level."""
+
+    def __init__(self, pages: list[Page]):
+        self.begins = np.cumsum([0, *(len(p.parents) for p in pages)])
+        self.parents = np.concatenate([np.array(p.parents) + b for p, b in zip(pages, self.begins)])
+        self.roots = self.begins[:-1]
+        self.parents[self.roots] = -1
+        self.kind = np.array([t is not None for p in pages for t in p.texts], int)
+        depth = [0] * len(self.parents)
+        for i, parent in enumerate(self.parents.tolist()):
+            if parent >= 0:
+                depth[i] = depth[parent] + 1
+        self.levels = np.split(np.argsort(depth, kind="stable"), np.cumsum(np.bincount(depth))[:-1])
+
+    def sum_product(self, odds: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each node's probability of being content, and the joint log-probabilities of each node's
+        parent's and its own label, given the nodes' evidence and the edge potentials."""
+        below = np.stack([np.zeros(len(odds)), odds], 1)           # own evidence and messages from children
+        below[self.roots, 1] = -20.0                               # the page as a whole is no content
+        upward = np.zeros_like(below)
+        for level in self.levels[:0:-1]:
+            upward[level] = np.logaddexp.reduce(edges[self.kind[level]] + below[level][:, None, :], axis=2)
+            np.add.at(below, self.parents[level], upward[level])
+        belief, pairs = below.copy(), np.full((len(odds), 2, 2), -np.inf)
+        for level in self.levels[1:]:
+            above = belief[self.parents[level]] - upward[level]    # the parent without this child's own message
+            joint = above[:, :, None] + edges[self.kind[level]] + below[level][:, None, :]
+            joint -= np.logaddexp.reduce(joint, axis=(1, 2))[:, None, None]
+            pairs[level], belief[level] = joint, np.logaddexp.reduce(joint, axis=1)
+        return 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -500, 500))), pairs
+
+
 @dataclass
 class ContentModel:
-    evidence: dict                          # feature -> log-odds of content
-    edges: np.ndarray                       # log potentials by (is text, parent's label, child's label)
+    evidence: dict                          # feature -> weight for content
+    edges: np.ndarray                       # log potentials by (is text, parent's label, own label)
 
     @staticmethod
-    def fit(pages: list[Page], steps: int = 400) -> ContentModel:
-        """Fit all potentials at once, as a logistic regression of each node's label on its
-        evidence and its parent's label (pseudo-likelihood)."""
-        names = {(kind, above): 2 * kind + above for kind in (0, 1) for above in (0, 1)}
-        node, column, label = [], [], []
-        for page in pages:
-            for i, parent in enumerate(page.parents[1:], 1):
-                above = (int(page.texts[i] is not None), int(page.labels[parent] == "1"))
-                found = [names[above], *(names.setdefault(f, len(names)) for f in page.evidence[i])]
-                column += found
-                node += [len(label)] * len(found)
-                label.append(page.labels[i] == "1")
-        node, column, label = np.array(node), np.array(column), np.array(label, float)
-        weights, seen = np.zeros(len(names)), np.bincount(column)
+    def fit(pages: list[Page], steps: int = 120, rate: float = 1.0) -> ContentModel:
+        """Maximum likelihood by gradient steps: observed minus expected labels and label pairs."""
+        forest, names = Forest(pages), {}
+        found = [[names.setdefault(f, len(names)) for f in e] for p in pages for e in p.evidence]
+        node = np.repeat(np.arange(len(found)), [len(f) for f in found])
+        column = np.array([f for own in found for f in own])
+        label = np.array([y == "1" for p in pages for y in p.labels], int)
+        inner = np.flatnonzero(forest.parents >= 0)
+        seen = np.zeros((2, 2, 2))
+        np.add.at(seen, (forest.kind[inner], label[forest.parents[inner]], label[inner]), 1)
+        weights, uses, edges = np.zeros(len(names)), np.bincount(column) + 5, np.zeros((2, 2, 2))
         for _ in range(steps):
-            error = label - 1 / (1 + np.exp(-np.bincount(node, weights[column], len(label))))
-            weights += np.bincount(column, error[node]) / (seen + 5) - 1e-3 * weights
-        edges = np.zeros((2, 2, 2))
-        edges[:, :, 1] = weights[:4].reshape(2, 2)
-        edges -= np.logaddexp.reduce(edges, axis=2, keepdims=True)
-        return ContentModel({n: float(weights[i]) for n, i in names.items() if isinstance(n, str)}, edges)
+            chance, pairs = forest.sum_product(np.bincount(node, weights[column], len(label)), edges)
+            weights += rate * np.bincount(column, (label - chance)[node]) / uses - 1e-3 * weights
+            expected = np.stack([np.exp(pairs[inner][forest.kind[inner] == k]).sum(0) for k in (0, 1)])
+            edges += rate * (seen - expected) / (seen.sum((1, 2), keepdims=True) + 5)
+        return ContentModel({n: float(weights[i]) for n, i in names.items()}, edges)
 
     def marginals(self, pages: list[Page]) -> list[np.ndarray]:
-        """Each node's probability of being content, by sum-product over all pages at once."""
-        sizes = [len(p.parents) for p in pages]
-        begins = np.cumsum([0, *sizes])
-        parents = np.concatenate([np.array(p.parents) + b for p, b in zip(pages, begins)])
-        parents[begins[:-1]] = -1
+        """Each node's probability of being content, for all pages at once."""
+        forest = Forest(pages)
         odds = np.array([sum(self.evidence.get(f, 0.0) for f in e) for p in pages for e in p.evidence])
-        kind = np.array([t is not None for p in pages for t in p.texts], int)
-        depth = np.zeros(len(parents), np.int64)
-        for i, parent in enumerate(parents.tolist()):
-            if parent >= 0:
-                depth[i] = depth[parent] + 1
-        order = np.argsort(depth, kind="stable")
-        levels = np.split(order, np.cumsum(np.bincount(depth))[:-1])
-        belief = np.stack([np.zeros(len(odds)), odds], 1)          # own evidence and messages from below
-        belief[begins[:-1], 1] = -20.0                             # the page as a whole is no content
-        upward = np.zeros_like(belief)
-        for level in levels[:0:-1]:
-            upward[level] = np.logaddexp.reduce(self.edges[kind[level]] + belief[level][:, None, :], axis=2)
-            np.add.at(belief, parents[level], upward[level])
-        for level in levels[1:]:
-            above = belief[parents[level]] - upward[level]         # the parent without this child's own message
-            above -= above.max(1, keepdims=True)
-            belief[level] += np.logaddexp.reduce(self.edges[kind[level]] + above[:, :, None], axis=1)
-        chance = 1 / (1 + np.exp(np.clip(belief[:, 0] - belief[:, 1], -500, 500)))
-        return np.split(chance, begins[1:-1])
+        return np.split(forest.sum_product(odds, self.edges)[0], forest.begins[1:-1])
 
 
 def train(pages: DataFrame, sample_size: int = 300) -> ContentModel:

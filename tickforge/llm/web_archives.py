@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -80,7 +81,7 @@ def open_archive(uri: str):
     file = system.open_input_file(path)
     magic = file.read(2)
     file.seek(0)
-    return gzip.GzipFile(fileobj=file) if magic == b"\x1f\x8b" else file
+    return gzip.GzipFile(fileobj=file) if magic == b"\x1f\x8b" else io.BufferedReader(file)
 
 
 def read_arc(uri: str) -> Iterator[Capture]:
@@ -163,7 +164,8 @@ def convert(archives: DataFrame, key_header: str | None = None, least: int = 0,
                             "Content-Type": "application/warc-fields"}, f"isPartOf: {path.rsplit('/', 1)[-1]}\r\n".encode())
         return pd.DataFrame({"path": [write_file(folder, ".warc.gz", b"".join([info, *parts]))]})
 
-    return staged(decided.groupBy("path").applyInPandas(write, "path string"), "warc-files")
+    each = decided.repartition(max(1, min(archives.count(), 100_000)), "path")     # about one task per file
+    return staged(each.groupBy("path").applyInPandas(write, "path string"), "warc-files")
 
 
 def read_warcs(archives: DataFrame, key_header: str | None = None) -> DataFrame:
