@@ -46,7 +46,7 @@ def test_per_stock_reports_reuse_the_panel_partitioning(spark, tables):
 
 
 def test_filters_reach_the_scans(spark, tables):
-    text = plan(dashboard.date_range_summary(spark, tables))
+    text = plan(dashboard.date_range_summary(spark, tables, start="2025-01-01"))
     assert text.count("GreaterThanOrEqual(date,2025-01-01)") == 2
 
 

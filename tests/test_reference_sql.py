@@ -11,6 +11,10 @@ CASES = [(bars, name) for name in sorted(bars.REFERENCE_SQL)] + [
     (dashboard, name) for name in sorted(dashboard.REFERENCE_SQL)] + [
     (store, name) for name in sorted(store.REFERENCE_SQL)]
 
+# The reference statements state these jobs for a chosen range or moment.
+RANGE = {"start": "2025-01-01", "end": "2025-12-31"}
+PARAMETERS = {"yearly_ranking_as_of": {"as_of": "2026-06-30 12:00:00"}}
+
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_dir):
@@ -19,7 +23,8 @@ def tables(request, data_dir):
 
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
 def test_job_matches_reference(spark, tables, module, name):
-    df = getattr(module, name)(spark, tables)
+    chosen = RANGE if name.startswith("date_range_") else PARAMETERS.get(name, {})
+    df = getattr(module, name)(spark, tables, **chosen)
     con = duck(tables)
     rel = con.execute(module.REFERENCE_SQL[name])
     expected = rel.fetchall()

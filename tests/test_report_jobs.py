@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tickforge.operators import panel as P
+from tickforge.operators.calendar import missing_bars
+from tickforge.operators.panel import risk_report
 from tickforge.plans import dashboard, inputs
 
 
@@ -38,14 +40,42 @@ def test_market_report_tables_match_single_reports(spark, tables):
 
 def test_returns_pivot_unpivots_to_the_panel(spark, tables):
     wide = dashboard.returns_pivot(spark, tables)
-    tickers = [c for c in wide.columns if c != "date"]
-    long = wide.select("date", F.explode(F.map_from_arrays(
-        F.array(*[F.lit(t) for t in tickers]), F.array(*[F.col(f"`{t}`") for t in tickers]))))
-    got = rows(long.where(F.col("value").isNotNull()).select(F.col("key").alias("ticker"), "date", "value"))
+    got = rows(wide.select("date", F.explode("returns").alias("ticker", "value")).select("ticker", "date", "value"))
     panel = dashboard.analysis_panel(spark, tables)
-    want = rows(panel.where(F.col("daily_return").isNotNull()).select("ticker", "date", "daily_return"))
-    assert got == want
-    assert sorted(tickers) == sorted(r.ticker for r in panel.select("ticker").distinct().collect())
+    assert got == rows(panel.select("ticker", "date", "daily_return"))
+
+
+def test_returns_pivot_holds_more_tickers_than_spark_pivots(spark, tmp_path):
+    many = spark.range(1, 10_002)
+    day = F.lit("2026-01-05").cast("date").alias("date")
+    many.select("id", F.concat(F.lit("T"), "id").alias("ticker"), F.lit("n").alias("name"),
+                F.lit("s").alias("sector")).write.parquet(str(tmp_path / "stock_store.parquet"))
+    key = many.select(F.col("id").alias("stock_id"), day)
+    key.select("*", *[F.lit(1).cast("decimal(10,2)").alias(c) for c in ("open", "high", "low", "close")],
+               F.lit(1).cast("long").alias("volume")).write.parquet(str(tmp_path / "price_store.parquet"))
+    key.select("*", *[F.lit(0.1).cast("decimal(10,4)").alias(c) for c in ("daily_return", "volatility", "cumulative_return")]
+               ).write.parquet(str(tmp_path / "metric_store.parquet"))
+    assert dashboard.returns_pivot(spark, str(tmp_path)).select(F.size("returns")).first()[0] == 10_001
+
+
+def test_range_reports_see_the_whole_panel_by_default(spark, tables):
+    assert rows(dashboard.date_range_summary(spark, tables)) == rows(dashboard.summary_stats(spark, tables))
+
+
+def test_risk_report_by_hand(spark):
+    panel = spark.createDataFrame(
+        [("A", 1, 10.0, None), ("A", 2, 20.0, 2.0), ("A", 3, 15.0, -2.0), ("A", 4, 5.0, 4.0),
+         ("B", 2, 1.0, 0.0), ("B", 3, 2.0, 0.0), ("B", 4, 3.0, 0.0), ("C", 1, 0.0, None)],
+        "ticker string, d int, close double, daily_return double").withColumn("date", F.date_from_unix_date("d"))
+    found = {r["ticker"]: (r["beta"], r["max_drawdown"], r["trough_date"] and r["trough_date"].day)
+             for r in risk_report(panel).collect()}
+    assert found == {"A": (2.0, 75.0, 5), "B": (0.0, 0.0, 3), "C": (None, None, None)}
+
+
+def test_missing_bars_by_hand(spark):
+    bars = spark.createDataFrame([("A", 1), ("B", 2), ("B", 3), ("A", 4), ("B", 5), ("A", 8), ("B", 8)], "ticker string, d int")
+    found = rows(missing_bars(bars.select("ticker", F.date_from_unix_date("d").alias("date"))))
+    assert [(t, first.day - 1, last.day - 1, n) for t, first, last, n in found] == [("A", 2, 3, 2), ("A", 5, 5, 1), ("B", 4, 4, 1)]
 
 
 def test_command_line_lists_every_job():

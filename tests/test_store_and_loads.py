@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickforge.operators.upsert import dense_index, insert_ignore, upsert
 from tickforge.plans import bars, dashboard, exchange, inputs, loads, store
 from tickforge.session import fresh_dir
-from tickforge.sources.store import TableStore
+from tickforge.sources.store import CommitConflict, TableStore
 
 
 def rows(df, *cols):
@@ -18,13 +19,59 @@ def test_table_store_versions(spark):
     ts = TableStore(spark, fresh_dir(spark, "store-test"))
     assert ts.latest_version() is None
     ts.publish({"a": spark.range(3), "b": spark.range(2)})
-    ts.publish({"a": spark.range(5)}, carry=("b",))
+    ts.publish({"a": spark.range(5)}, carry=True)
     assert ts.latest_version() == 1
     assert ts.read("a").count() == 5 and ts.read("b").count() == 2
     assert ts.read("a", version=0).count() == 3
     assert sorted(ts.tables()) == ["a", "b"]
 
 
+def test_two_writers_from_one_version_lose_nothing(spark):
+    ts = TableStore(spark, fresh_dir(spark, "store-conflict-test"))
+    ts.publish({"a": spark.range(1)})
+    _, parts, schemas = ts.snapshot()
+    ts.publish({"b": spark.range(2)}, carry=True)
+    with pytest.raises(CommitConflict):
+        ts.commit(parts, schemas, based_on=0)
+    ts.publish({"c": spark.range(3)}, carry=True)
+    assert [ts.read(t).count() for t in ("a", "b", "c")] == [1, 2, 3]
+
+
+def test_claim_of_a_stopped_writer_is_passed_over(spark):
+    ts = TableStore(spark, fresh_dir(spark, "store-claim-test"))
+    assert ts._claim(0)
+    assert ts.commit({}, {}, patience=0.0) == 1 and ts.latest_version() == 1
+
+
+def test_single_table_upserts_keep_the_other_tables(spark, data_dir):
+    tables, target = os.path.join(data_dir, "odd"), fresh_dir(spark, "carry-test")
+    loads.bar_load(spark, tables, target)
+    for job in (store.stocks_insert_ignore, store.prices_upsert, store.metrics_upsert):
+        job(spark, tables, target)
+        assert {"stocks", "daily_prices", "performance_metrics"} <= set(TableStore(spark, target).tables())
+
+
+def test_from_files_to_reports_and_a_second_delivery(spark, tmp_path):
+    """Made-up files: a folder load, a report from its store, then a delivery that corrects a close."""
+    (tmp_path / "bars/deep").mkdir(parents=True)
+    closes = {"AAA": [10, 11, 10], "BBB": [5, 10, 5]}
+    for ticker, values in closes.items():
+        (tmp_path / f"bars/deep/{ticker}.yaml").write_text("".join(
+            f"- {{ticker: {ticker}, date: 2026-01-0{i + 5}, open: 1, high: 1, low: 1, close: {c}, volume: 1}}\n" for i, c in enumerate(values)))
+    (tmp_path / "bars/bad.yaml").write_text("- [unclosed\n")
+    (tmp_path / "listing.csv").write_text("COMPANY,sector,Symbol\nA,TECH,A: AAA\nB,TECH,B: BBB\n")
+    target = str(tmp_path / "store")
+    assert loads.folder_load(spark, str(tmp_path / "bars"), str(tmp_path / "listing.csv"), target).count() == 6
+    assert TableStore(spark, target).read("ingest_report").where("status = 'error'").count() == 1
+    assert [r["ticker"] for r in dashboard.top_volatile(spark, target).collect()] == ["BBB", "AAA"]
+    content = b"{ticker: AAA, date: 2026-01-07, open: 1, high: 1, low: 1, close: 99, volume: 1}"
+    spark.createDataFrame([("next/AAA.yml", bytearray(content), len(content))], "path string, content binary, length long").withColumn(
+        "modified", F.lit("2027-01-01").cast("timestamp_ntz")).write.parquet(str(tmp_path / "tables/bar_files.parquet"))
+    spark.read.option("header", True).csv(str(tmp_path / "listing.csv")).write.parquet(str(tmp_path / "tables/listings.parquet"))
+    loads.incremental_load(spark, str(tmp_path / "tables"), target)
+    assert [r["ticker"] for r in dashboard.top_volatile(spark, target).collect()] == ["AAA", "BBB"]
+
+
 def test_dense_index_and_insert_ignore(spark):
     df = spark.createDataFrame([(t,) for t in "qwertyuiopasdfghjkl"], "ticker string")
     numbered = dense_index(df, "ticker", start=10, name="id")

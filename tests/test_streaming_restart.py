@@ -29,12 +29,15 @@ def test_file_ingest_resumes(spark):
     FI.start_file_ingest(FI.landed_files(spark, landing), out, ck).awaitTermination()
     _land(landing, "d2/BBB.yml", "ticker: BBB\ndate: 2026-01-02\nclose: 2\nvolume: 1\n", 1_700_000_100)
     _land(landing, "d2/bad.yaml", "- [unclosed\n", 1_700_000_200)
+    month_before = 1_700_000_000 - 30 * 86_400          # a late file with an old timestamp still counts
+    _land(landing, "d3/OLD.yaml", "ticker: OLD\ndate: 2026-01-02\nclose: 3\nvolume: 1\n", month_before)
     for _ in range(2):
         FI.start_file_ingest(FI.landed_files(spark, landing), out, ck).awaitTermination()
     records = sorted((r.source_file, r.record_index, r.ticker) for r in FI.ingested_records(spark, out).collect())
-    assert records == [("d1/AAA.yaml", 0, "AAA"), ("d2/BBB.yml", 0, "BBB")]
+    assert records == [("d1/AAA.yaml", 0, "AAA"), ("d2/BBB.yml", 0, "BBB"), ("d3/OLD.yaml", 0, "OLD")]
     reports = sorted((r.source_file, r.status) for r in FI.ingested_reports(spark, out).collect())
-    assert reports == [("d1/AAA.yaml", "loaded"), ("d2/BBB.yml", "loaded"), ("d2/bad.yaml", "error")]
+    assert reports == [("d1/AAA.yaml", "loaded"), ("d2/BBB.yml", "loaded"), ("d2/bad.yaml", "error"),
+                       ("d3/OLD.yaml", "loaded")]
 
 
 def test_bar_stream_late_records_never_override(spark):

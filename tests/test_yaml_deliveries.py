@@ -1,9 +1,14 @@
 """Parsing YAML deliveries: file selection, shapes, key case, literal scalars, bad files."""
 
 import datetime as dt
+import math
 
 import pytest
+from pyspark.sql import functions as F
 
+from tickforge.functions.dates import parse_bar_date
+from tickforge.functions.numeric import number_or_null
+from tickforge.operators.indicators import bar_metrics
 from tickforge.sources import yaml_bars as Y
 
 MODIFIED = dt.datetime(2027, 1, 1, 9, 30)
@@ -64,3 +69,20 @@ def test_records(files):
 def test_report_counts_equal_scan_rows(files):
     total = sum(r.records for r in Y.yaml_ingest_report(files).collect())
     assert total == Y.yaml_scan(files).count()
+
+
+def test_only_decimal_text_is_a_number(spark):
+    texts = ["1", "-2.5", " .5 ", "1e3", "NaN", "Infinity", "12d", "1.5f", "1_000", "5\n6", ""]
+    df = spark.createDataFrame([(t,) for t in texts], "t string").select(number_or_null(F.col("t"), "double"))
+    assert [r[0] for r in df.collect()] == [1.0, -2.5, 0.5, 1000.0] + [None] * 7
+
+
+def test_bar_dates_end_where_the_text_ends(spark):
+    df = spark.createDataFrame([("2026-01-02",), ("2026-01-02\n",)], "t string").select(parse_bar_date(F.col("t")))
+    assert [r[0] for r in df.collect()] == [dt.date(2026, 1, 2), None]
+
+
+def test_returns_beyond_a_double_are_null(spark):
+    bars = spark.createDataFrame([("A", i, c) for i, c in enumerate([1e-310, 5e6, 1e7, 1e7])], "ticker string, date int, close double")
+    for row in bar_metrics(bars).collect():
+        assert all(v is None or math.isfinite(v) for v in row[2:])

@@ -1,10 +1,11 @@
 """Run one job from the command line and write its result.
 
-    python -m tickforge JOB TABLES_DIR OUTPUT [--format parquet|csv] [--master local[8]]
+    python -m tickforge JOB TABLES_DIR OUTPUT [--format parquet|csv] [--master local[8]] [--set NAME=VALUE ...]
 
 ``JOB`` is the name of a job function in ``tickforge.plans`` (for example ``top_volatile``,
 ``bar_load`` or ``market_report``); ``TABLES_DIR`` holds the input tables as Parquet; the result
-is written to ``OUTPUT``, which must not exist yet.
+is written to ``OUTPUT``, which must not exist yet.  ``--set`` passes the job's other parameters, such as
+``--set start=2025-01-01`` or ``--set store_dir=/shared/store``; ``--shuffle-partitions`` fits large inputs.
 """
 
 from __future__ import annotations
@@ -38,9 +39,16 @@ def main(argv=None) -> None:
     parser.add_argument("output")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     parser.add_argument("--master", default=None)
+    parser.add_argument("--shuffle-partitions", type=int, default=None)
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", dest="parameters")
     args = parser.parse_args(argv)
-    spark = build_session(f"tickforge-{args.job}", master=args.master)
-    result = jobs[args.job](spark, args.tables_dir)
+    known = inspect.signature(jobs[args.job]).parameters
+    values = dict(item.partition("=")[::2] for item in args.parameters)
+    if unknown := set(values) - set(known):
+        parser.error(f"{args.job} has no parameter {', '.join(sorted(unknown))}")
+    values = {k: int(v) if isinstance(known[k].default, int) else v for k, v in values.items()}
+    spark = build_session(f"tickforge-{args.job}", master=args.master, shuffle_partitions=args.shuffle_partitions)
+    result = jobs[args.job](spark, args.tables_dir, **values)
     writer = result.write
     if args.format == "csv":
         writer.option("header", True).csv(args.output)

@@ -10,6 +10,7 @@ METRIC_TYPE = "decimal(10,4)"
 # A valid price rounds to an absolute value below this bound (the largest DECIMAL(10,2) is
 # 99,999,999.99).
 PRICE_LIMIT = 100000000.0
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def to_price(col: Column) -> Column:
@@ -26,17 +27,17 @@ def to_metric(col: Column) -> Column:
     return col.try_cast(METRIC_TYPE)
 
 
+def number_or_null(text: Column, kind: str) -> Column:
+    """Read decimal text as a number; anything else (``NaN``, ``12d``, ``Infinity``) is NULL."""
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(kind))
+
+
 def round_half_even(col: Column, places: int = 4) -> Column:
     """Round to ``places`` decimals with ties to the even digit: rint(x * 10^p) / 10^p."""
     scale = float(10 ** places)
     return F.rint(col * F.lit(scale)) / F.lit(scale)
 
 
-def round_half_up(col: Column, places: int) -> Column:
-    """Round a double half away from zero (Spark's ``round``)."""
-    return F.round(col, places)
-
-
 def finite_or_null(col: Column) -> Column:
     """Turn NaN and infinities into NULL."""
     return F.when(~F.isnan(col) & (F.abs(col) != F.lit(float("inf"))), col)

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.dates import month_key, weekday_monday0, year_week
+from tickforge.operators.joins import sized_broadcast
+from tickforge.session import materialize
 
 CALENDAR_COLUMNS = (
     "year", "month", "day", "day_of_week", "week_of_year", "quarter", "semester",
@@ -76,3 +78,21 @@ def calendar_table(bars: DataFrame, key: str = "ticker", date: str = "date",
         "days_since_last_trade": F.datediff(F.col(date), F.col("prev_trading_date")),
     })
     return out.select(key, date, *CALENDAR_COLUMNS)
+
+
+def missing_bars(bars: DataFrame) -> DataFrame:
+    """Runs of market days on which a ticker has no bar between its first and its last one.
+
+    Market days are the dates on which any ticker has a bar.  They are numbered, so a gap is a jump
+    in a ticker's day numbers; the numbered calendar has one row per date and stays small.
+    """
+    days = bars.select("date").distinct().withColumn("_day", F.row_number().over(Window.orderBy("date")))
+    days = sized_broadcast(materialize(days))
+    before = F.lag("_day").over(Window.partitionBy("ticker").orderBy("_day"))
+    gaps = (bars.select("ticker", "date").join(days, "date").withColumn("_before", before)
+            .where(F.col("_day") - F.col("_before") > 1)
+            .select("ticker", (F.col("_before") + 1).alias("_first"), (F.col("_day") - 1).alias("_last")))
+    first = days.select(F.col("_day").alias("_first"), F.col("date").alias("first_day"))
+    last = days.select(F.col("_day").alias("_last"), F.col("date").alias("last_day"))
+    return gaps.join(first, "_first").join(last, "_last").select(
+        "ticker", "first_day", "last_day", (F.col("_last") - F.col("_first") + 1).cast("long").alias("days"))

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickforge.functions.numeric import finite_or_null
+
 
 def _ordered(key: str, order: str):
     return Window.partitionBy(key).orderBy(order)
@@ -25,17 +27,8 @@ def _full(key: str):
 
 
 def simple_return(close: Column, prev_close: Column) -> Column:
-    """close / prev_close - 1; NULL on a first row or a zero previous close."""
-    return F.try_divide(close, prev_close) - F.lit(1.0)
-
-
-def full_window_mean(col: str, key: str, order: str, n: int, position: Column | None = None) -> Column:
-    """Mean of this row and the n - 1 before it; NULL while fewer than n rows exist.
-
-    ``position`` is the row's 1-based position in its series, when already computed."""
-    w = _trailing(key, order, n)
-    pos = position if position is not None else F.row_number().over(_ordered(key, order))
-    return F.when(pos >= n, F.avg(col).over(w))
+    """close / prev_close - 1; NULL on a first row, a zero previous close, or beyond a double's range."""
+    return finite_or_null(F.try_divide(close, prev_close) - F.lit(1.0))
 
 
 def bar_metrics(bars: DataFrame, key: str = "ticker", order: str = "date", close: str = "close",
@@ -52,9 +45,9 @@ def bar_metrics(bars: DataFrame, key: str = "ticker", order: str = "date", close
     out = bars.withColumns({"prev_close": F.lag(close).over(w), "_pos": F.row_number().over(w)})
     out = out.withColumn("daily_return", simple_return(F.col(close), F.col("prev_close")))
     cols = {
-        "volatility": F.stddev_samp("daily_return").over(_full(key)),
+        "volatility": finite_or_null(F.stddev_samp("daily_return").over(_full(key))),
         "cumulative_return": F.when(F.col("daily_return").isNotNull(),
-                                    F.sum("daily_return").over(running)),
+                                    finite_or_null(F.sum("daily_return").over(running))),
     }
     if ma_windows:
         # Moving means as differences of one running sum: O(1) per row for every window size,

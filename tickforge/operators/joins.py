@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
-_CHECKED: dict[tuple[int, int, int], bool] = {}
 
 
 def _value_bytes(df: DataFrame) -> F.Column:
@@ -37,15 +36,11 @@ def has_at_most(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                 max_bytes: int = MAX_BROADCAST_BYTES) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and ``max_bytes`` bytes of column data.
 
-    Reads at most ``max_rows + 1`` rows.  The answer is remembered per logical plan, so a
-    dimension joined in several places of one query is measured once.
+    Reads at most ``max_rows + 1`` rows.  Measured on every call, since a table may have grown since the last one.
     """
-    key = (df.semanticHash(), max_rows, max_bytes)
-    if key not in _CHECKED:
-        sample = df.limit(max_rows + 1)
-        row = sample.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(df)).alias("b")).first()
-        _CHECKED[key] = row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
-    return _CHECKED[key]
+    sample = df.limit(max_rows + 1)
+    row = sample.agg(F.count(F.lit(1)).alias("n"), F.sum(_value_bytes(df)).alias("b")).first()
+    return row["n"] <= max_rows and (row["b"] or 0) <= max_bytes
 
 
 def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
@@ -53,9 +48,3 @@ def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     """``broadcast(df)`` when its measured size is within the bounds, otherwise ``df`` unchanged,
     so the join falls back to a shuffle join (with adaptive skew handling)."""
     return F.broadcast(df) if has_at_most(df, max_rows, max_bytes) else df
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension only when its size is proven small."""
-    return fact.join(sized_broadcast(dim, max_rows, max_bytes), on, how)

@@ -110,11 +110,13 @@ def sector_daily_returns(panel: DataFrame) -> DataFrame:
 
 
 def monthly_returns(panel: DataFrame) -> DataFrame:
-    """Per (month, ticker): plain sum of daily returns, 0 when all are NULL."""
+    """Per (month, ticker): plain sum of daily returns, 0 when all are NULL.
+
+    Stored returns have at most 4 decimals and are summed exactly, so equal months tie."""
     keys = _keys(panel)
     return (panel.withColumn("month", month_key(F.col("date")))
             .groupBy(*keys, "month")
-            .agg(F.coalesce(F.sum("daily_return"), F.lit(0.0)).alias("monthly_return"))
+            .agg(F.coalesce(F.sum(F.col("daily_return").cast("decimal(16,4)")).cast("double"), F.lit(0.0)).alias("monthly_return"))
             .select("month", "ticker", "monthly_return"))
 
 
@@ -235,3 +237,32 @@ def top_performer_series(panel: DataFrame, n: int = 10) -> DataFrame:
     top = top_n(latest_cumulative_return(panel), "total_return", n).select("ticker")
     return (panel.join(F.broadcast(top), "ticker", "left_semi")
             .select("ticker", "date", "daily_return", "cumulative_return"))
+
+
+def risk_report(panel: DataFrame) -> DataFrame:
+    """Per ticker: beta against the equal-weighted market, and the deepest fall from an earlier high.
+
+    The market's series has one row per date, so it is joined as a small table.  NULL beta: fewer
+    than two returns, or a market that did not move on those dates.
+    """
+    keys = _keys(panel)
+    market = panel.groupBy("date").agg(F.avg("daily_return").alias("_market"))
+    peak = F.max("close").over(Window.partitionBy(*keys).orderBy("date"))
+    fall = F.when(peak > 0, F.round(F.lit(100.0) * (F.lit(1.0) - F.col("close") / peak), 6))
+    rows = panel.withColumn("_fall", fall).join(sized_broadcast(market), "date")
+    moved = F.when(F.col("daily_return").isNotNull(), F.col("_market"))
+    deepest = F.max(F.when(F.col("_fall").isNotNull(), F.struct("_fall", (-F.unix_date("date")).alias("_day"))))
+    found = rows.groupBy(*keys).agg(
+        F.try_divide(F.covar_pop("daily_return", moved), F.var_pop(moved)).alias("beta"), deepest.alias("_deepest"))
+    return found.select("ticker", "beta", F.col("_deepest._fall").alias("max_drawdown"),
+                        F.date_from_unix_date(-F.col("_deepest._day")).alias("trough_date"))
+
+
+def ticker_report(panel: DataFrame) -> DataFrame:
+    """Per ticker: sector, latest date with its close, volatility and total return (percent)."""
+    returned = F.col("cumulative_return").isNotNull()
+    return panel.groupBy(*_keys(panel)).agg(
+        F.first("sector").alias("sector"), F.max("date").alias("last_date"), F.max_by("close", "date").alias("last_close"),
+        F.stddev_samp("daily_return").alias("volatility"),
+        F.max_by("cumulative_return", F.when(returned, F.col("date"))).alias("total_return"),
+    ).select("ticker", "sector", "last_date", "last_close", "volatility", "total_return")

@@ -13,7 +13,7 @@ from tickforge.operators import listings as L
 from tickforge.operators import validation as V
 from tickforge.operators.panel import top_n
 from tickforge.plans import inputs
-from tickforge.session import fresh_dir
+from tickforge.session import fresh_dir, materialize
 from tickforge.sources.csv_io import export_csv
 
 METRIC_COLUMNS = ("ticker", "date", "close", "prev_close", "daily_return", "volatility",
@@ -82,6 +82,11 @@ def calendar_table(spark: SparkSession, tables_dir: str, export_dir: str | None
     return table
 
 
+def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of market days on which a traded ticker has no bar, so that they can be requested again."""
+    return C.missing_bars(materialize(clean_bars(spark, tables_dir).select("ticker", "date")))
+
+
 def sorted_bars(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
     """The first n clean bars in (ticker, date) order: a top-k, never a full sort."""
     return (clean_bars(spark, tables_dir).orderBy("ticker", "date").limit(n)

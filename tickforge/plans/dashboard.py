@@ -6,6 +6,8 @@ inclusive date range; the overview and yearly rankings always see the whole pane
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +16,6 @@ from tickforge.operators.correlation import pairwise_correlation
 from tickforge.operators.indicators import rolling_volatility as rolling_vol
 from tickforge.plans import inputs
 
-# Date range the dashboard filters on when a user picks one (inclusive bounds).
-DEFAULT_RANGE = ("2025-01-01", "2025-12-31")
-# The moment the dormant "year before now" ranking is evaluated at, without a time zone.
-DEFAULT_AS_OF = "2026-06-30 12:00:00"
-
 
 def analysis_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.panel(spark, tables_dir, keep_ids=False)
@@ -83,18 +80,15 @@ def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.summary_stats(inputs.panel(spark, tables_dir))
 
 
-def date_range_summary(spark: SparkSession, tables_dir: str, start=DEFAULT_RANGE[0],
-                       end=DEFAULT_RANGE[1]) -> DataFrame:
+def date_range_summary(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     return P.summary_stats(P.in_date_range(inputs.panel(spark, tables_dir), start, end))
 
 
-def date_range_top_volatile(spark: SparkSession, tables_dir: str, start=DEFAULT_RANGE[0],
-                            end=DEFAULT_RANGE[1], n: int = 10) -> DataFrame:
+def date_range_top_volatile(spark: SparkSession, tables_dir: str, start=None, end=None, n: int = 10) -> DataFrame:
     return P.top_volatile(P.in_date_range(inputs.panel(spark, tables_dir), start, end), n)
 
 
-def date_range_sector_returns(spark: SparkSession, tables_dir: str, start=DEFAULT_RANGE[0],
-                              end=DEFAULT_RANGE[1]) -> DataFrame:
+def date_range_sector_returns(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     return P.sector_returns(P.in_date_range(inputs.panel(spark, tables_dir), start, end))
 
 
@@ -102,9 +96,9 @@ def yearly_ranking(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFra
     return P.yearly_ranking(inputs.panel(spark, tables_dir), n)
 
 
-def yearly_ranking_as_of(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
-                         n: int = 10) -> DataFrame:
-    return P.yearly_ranking_as_of(inputs.panel(spark, tables_dir), as_of, n)
+def yearly_ranking_as_of(spark: SparkSession, tables_dir: str, as_of=None, n: int = 10) -> DataFrame:
+    """The ranking over the year before ``as_of`` (the current time unless given)."""
+    return P.yearly_ranking_as_of(inputs.panel(spark, tables_dir), as_of or datetime.now(), n)
 
 
 def top_performer_series(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
@@ -128,22 +122,18 @@ def ticker_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ticker_pairs(inputs.panel(spark, tables_dir))
 
 
-def date_range_ticker_correlation(spark: SparkSession, tables_dir: str, start=DEFAULT_RANGE[0],
-                                  end=DEFAULT_RANGE[1]) -> DataFrame:
+def date_range_ticker_correlation(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     return _ticker_pairs(P.in_date_range(inputs.panel(spark, tables_dir), start, end))
 
 
 def approx_ticker_correlation(spark: SparkSession, tables_dir: str, block_size: int = 1024) -> DataFrame:
-    """All-pairs correlation in single precision, for universes where the exact job is costly.
+    """All-pairs correlation with floating-point sums instead of exact fixed-point ones.
 
-    Single precision halves each block's memory, so blocks can be twice as large at the same
-    memory; every series is then copied to half as many block pairs, and each copy is half the
-    size: about a quarter of the exact job's shuffle.  Rounding errors stay far below 0.02 for
-    series sharing 250 or more dates.
+    Blocks can be larger than the exact job's, so every series is copied to fewer tasks.  Sums are in double precision:
+    large returns outside a pair's shared dates do not disturb it.
     """
     panel = inputs.panel(spark, tables_dir)
-    pairs = pairwise_correlation(panel, "ticker", "date", "daily_return", dtype="float32",
-                                 block_size=block_size)
+    pairs = pairwise_correlation(panel, "ticker", "date", "daily_return", block_size=block_size)
     return pairs.select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "correlation")
 
 
@@ -166,13 +156,16 @@ def sector_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def returns_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Date by ticker matrix of daily returns (percent), one column per ticker.
-
-    Spark discovers the ticker columns itself and refuses more than
-    ``spark.sql.pivotMaxValues`` of them, so the width is checked, never silently cut.
-    """
+    """Date by ticker matrix of daily returns (percent): one row per date with a map from ticker to
+    return, so that any number of tickers fits."""
     panel = inputs.panel(spark, tables_dir)
-    return panel.groupBy("date").pivot("ticker").agg(F.first("daily_return")).orderBy("date")
+    entries = F.sort_array(F.collect_list(F.struct("ticker", "daily_return")))
+    return panel.groupBy("date").agg(F.map_from_entries(entries).alias("returns")).orderBy("date")
+
+
+def risk_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each stored ticker moves with the market, and its deepest fall."""
+    return P.risk_report(inputs.panel(spark, tables_dir))
 
 
 def sector_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:

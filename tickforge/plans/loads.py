@@ -18,6 +18,7 @@ from tickforge.operators import validation as V
 from tickforge.operators.calendar import calendar_table
 from tickforge.operators.joins import sized_broadcast
 from tickforge.operators.listings import sector_map
+from tickforge.operators.panel import ticker_report
 from tickforge.operators.upsert import dense_index, upsert
 from tickforge.plans import inputs
 from tickforge.plans.bars import metrics_of
@@ -25,7 +26,7 @@ from tickforge.plans.store import (PRICE_KEYS, metrics_from_prices, new_stocks,
                                    stored_prices)
 from tickforge.session import fresh_dir
 from tickforge.sources import yaml_bars as Y
-from tickforge.sources.csv_io import export_csv
+from tickforge.sources.csv_io import export_csv, read_listing_csv
 from tickforge.sources.store import TableStore
 
 LOADED_COLUMNS = ("stock_id", "ticker", "date", "open", "high", "low", "close", "volume",
@@ -98,18 +99,37 @@ def bar_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
     daily_prices, performance_metrics and the calendar table.  Exports go to a new sub-folder of
     ``export_dir`` named after the run, so a rerun never replaces an earlier export.
     """
-    run_dir = fresh_dir(spark, "bar-load")
+    return _first_load(spark, inputs.records(spark, tables_dir), inputs.listings(spark, tables_dir),
+                       fresh_dir(spark, "bar-load"), store_dir, export_dir)
+
+
+def _first_load(spark: SparkSession, records: DataFrame, listings: DataFrame, run_dir: str, store_dir: str | None,
+                export_dir: str | None, reports: DataFrame | None = None) -> DataFrame:
     store_dir = store_dir or os.path.join(run_dir, "store")
     export_dir = (os.path.join(export_dir, os.path.basename(run_dir)) if export_dir
                   else os.path.join(run_dir, "exports"))
-    tables = full_refresh(inputs.records(spark, tables_dir), inputs.listings(spark, tables_dir),
-                          os.path.join(run_dir, "staging"))
+    tables = full_refresh(records, listings, os.path.join(run_dir, "staging"))
+    if reports is not None:
+        tables["ingest_report"] = reports
     store, version = publish_load(spark, tables, store_dir, export_dir,
                                   ("stocks", "daily_prices", "performance_metrics", "calendar_table"))
     return loaded_view(store.read("stocks", version), store.read("daily_prices", version),
                        store.read("performance_metrics", version))
 
 
+def folder_load(spark: SparkSession, bars_dir: str, listing_csv: str, store_dir: str | None = None,
+                export_dir: str | None = None) -> DataFrame:
+    """Full refresh from a folder of YAML bar files, at any depth, and a sector listing CSV.
+
+    Does what ``bar_load`` does, and adds each file's load report to the store (``ingest_report``).
+    A file that cannot be read as bars is reported and does not stop the load.
+    """
+    run_dir = fresh_dir(spark, "folder-load")
+    parsed = _stage(Y.parse_delivery(Y.read_delivery(spark, bars_dir)), os.path.join(run_dir, "parsed"))
+    return _first_load(spark, Y.records_of(parsed, with_modified=True), read_listing_csv(spark, listing_csv),
+                       run_dir, store_dir, export_dir, Y.reports_of(parsed))
+
+
 def apply_delivery(files: DataFrame, listings: DataFrame, stocks: DataFrame, prices: DataFrame,
                    metrics: DataFrame, run_dir: str) -> dict[str, DataFrame]:
     """The store's next tables after a YAML delivery.
@@ -139,17 +159,29 @@ def apply_delivery(files: DataFrame, listings: DataFrame, stocks: DataFrame, pri
 
 
 def incremental_load(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Apply the delivery in ``bar_files`` to the stored tables of ``tables_dir``.
+    """Apply the delivery in ``bar_files`` to the stored tables.
 
-    Publishes the updated tables as one version of the store and returns every row of the
-    updated daily_prices with its ticker and metrics (NULL where a row has none).
+    These are the latest version of ``store_dir`` if a load has published one there, and otherwise
+    the stored tables of ``tables_dir``.  Publishes the updated tables as one version of the store
+    and returns every row of the updated daily_prices with its ticker and metrics (NULL where a
+    row has none).
     """
     run_dir = fresh_dir(spark, "incremental-load")
+    base = store_dir if store_dir and "stocks" in TableStore(spark, store_dir).parts() else tables_dir
     store_dir = store_dir or os.path.join(run_dir, "store")
     tables = apply_delivery(inputs.bar_files(spark, tables_dir), inputs.listings(spark, tables_dir),
-                            inputs.stocks(spark, tables_dir), inputs.prices(spark, tables_dir),
-                            inputs.metrics(spark, tables_dir), os.path.join(run_dir, "staging"))
+                            inputs.stocks(spark, base), inputs.prices(spark, base),
+                            inputs.metrics(spark, base), os.path.join(run_dir, "staging"))
     store = TableStore(spark, store_dir)
     version = store.publish(tables)
     return loaded_view(store.read("stocks", version), store.read("daily_prices", version),
                        store.read("performance_metrics", version), how="left")
+
+
+def delivery_to_report(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Load the history into a store, apply the next delivery to that store, and report every
+    ticker from it: sector, latest date and close, volatility and total return."""
+    store_dir = store_dir or os.path.join(fresh_dir(spark, "delivery-report"), "store")
+    bar_load(spark, tables_dir, store_dir)
+    incremental_load(spark, tables_dir, store_dir)
+    return ticker_report(inputs.panel(spark, store_dir))

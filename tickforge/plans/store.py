@@ -46,9 +46,9 @@ def new_stocks(stocks: DataFrame, bars: DataFrame) -> DataFrame:
 
 
 def _publish_one(spark: SparkSession, name: str, df: DataFrame, store_dir: str | None) -> DataFrame:
-    """Commit ``df`` as table ``name`` of a store and return it as stored."""
+    """Commit ``df`` as table ``name`` of a store, whose other tables stay, and return it as stored."""
     store = TableStore(spark, store_dir or fresh_dir(spark, f"{name}-store"))
-    version = store.publish({name: df})
+    version = store.publish({name: df}, carry=True)
     return store.read(name, version)
 
 
