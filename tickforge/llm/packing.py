@@ -69,11 +69,11 @@ def undominated(filling: Filling, slack: int, counts: dict[int, int]) -> bool:
     return True
 
 
-def fillings(room: int, counts: dict[int, int], waste: int, width: int = 4, steps: int = 400) -> list[Filling]:
+def fillings(room: int, counts: dict[int, int], waste: int, width: int = 4, steps: int = 1500) -> list[Filling]:
     """Undominated ways to fill ``room`` beside the largest document, least waste first.
 
-    At most ``width`` are returned and ``steps`` tried for each amount of waste; the greedy
-    filling is always among them, so every search goes on to a full packing.
+    At most ``width`` are returned, found in at most ``steps`` steps; if they do not suffice, the
+    greedy filling is returned, so every search goes on to a full packing.
     """
     sizes = sorted((s for s, n in counts.items() if n and s <= room), reverse=True)
     greedy, left = [], room
@@ -81,9 +81,8 @@ def fillings(room: int, counts: dict[int, int], waste: int, width: int = 4, step
         take = min(counts[size], left // size)
         greedy += [size] * take
         left -= take * size
-    found = []
+    found, budget = [], steps
     for slack in range(min(waste, left) + 1):
-        budget = steps
         target = room - slack
         stack = [(target, 0, ())]
         while stack and budget and len(found) < width:
@@ -103,7 +102,7 @@ def fillings(room: int, counts: dict[int, int], waste: int, width: int = 4, step
             if at < len(sizes):
                 stack.append((need, at + 1, chosen))
                 stack.append((need - sizes[at], at, (*chosen, sizes[at])))
-        if found:
+        if found or not budget:
             break
     if tuple(greedy) not in found:
         found.append(tuple(greedy))
