@@ -71,7 +71,8 @@ def compress(ids: np.ndarray, least: int = 8, gain: float = 0.02) -> tuple[np.nd
         else:
             chosen = here[(r > before) & (r >= after)]
         chosen = chosen[np.append(True, np.diff(chosen) > 1)]
-        used, new = np.unique(rank[chosen], return_inverse=True)
+        taken = np.bincount(rank[chosen], minlength=len(kept)) > 0
+        used, new = np.flatnonzero(taken), (np.cumsum(taken) - 1)[rank[chosen]]
         left, right = kept[used] >> np.uint64(32), kept[used] & np.uint64(0xFFFFFFFF)
         rules.append(np.stack([left, right], 1).astype(np.uint32))
         known = np.concatenate(lengths)
