@@ -35,6 +35,13 @@ def gather(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndar
     return flat[index]
 
 
+def _counted(uses: np.ndarray, codes: np.ndarray, size: int) -> np.ndarray:
+    """``uses`` of each code so far, plus those in ``codes``."""
+    total = np.bincount(codes, minlength=size)
+    total[:len(uses)] += uses
+    return total
+
+
 class _Codes(dict):
     """Numbers keys in the order in which they are first seen."""
 
@@ -63,12 +70,18 @@ class _Slices:
         self.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(lengths.sum())),
                     np.cumsum(lengths) - lengths, lengths)
 
+    def only(self, kept: np.ndarray) -> _Slices:
+        """The slices with these numbers, renumbered from 0."""
+        out, lengths = _Slices(), self.lengths[kept]
+        out.append(gather(self.flat, self.starts[kept], lengths), np.cumsum(lengths) - lengths, lengths)
+        return out
+
 
 class TextEncoder:
     """Encodes batches of texts, appending ``end_id`` to each; ``None`` counts as empty text.
 
-    ``max_chunks`` bounds the memory of remembered chunks; beyond it they are forgotten and
-    encoded again when they return.
+    ``max_chunks`` bounds the memory of remembered chunks.  Beyond it, those that were used only
+    once since the last time are forgotten, and encoded again if they return.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int, max_chunks: int = 600_000):
@@ -85,12 +98,24 @@ class TextEncoder:
         hidden = [b for b in range(256) if b not in shown]
         self.visible = {b: chr(b) for b in shown} | {b: chr(256 + n) for n, b in enumerate(hidden)}
         self.chunks = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+").findall
-        self._forget()
-
-    def _forget(self):
         self.codes, self.words = _Codes(), _Codes()
         self.chunk_ids, self.word_ids = _Slices(), _Slices()
         self.inner = np.empty(0, np.uint8)      # 1: begins, 2: ends with white space (or is empty)
+        self.chunk_uses, self.word_uses = np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def _forget(self):
+        """Keep what was used more than once, at most half of ``max_chunks``, most used first."""
+
+        def frequent(codes: _Codes, uses: np.ndarray) -> tuple[_Codes, np.ndarray]:
+            kept = np.argsort(-uses, kind="stable")[:min(self.max_chunks // 2, np.count_nonzero(uses > 1))]
+            keys = list(codes)
+            return _Codes((keys[k], n) for n, k in enumerate(kept.tolist())), kept
+
+        self.codes, kept = frequent(self.codes, self.chunk_uses)
+        self.chunk_ids, self.inner = self.chunk_ids.only(kept), self.inner[kept]
+        self.words, kept = frequent(self.words, self.word_uses)
+        self.word_ids = self.word_ids.only(kept)
+        self.chunk_uses, self.word_uses = np.zeros(len(self.codes), np.int64), np.zeros(len(self.words), np.int64)
 
     def _word_slices(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Where ``word_ids`` holds each word's ids, running the BPE model on new words only."""
@@ -101,6 +126,7 @@ class TextEncoder:
             mapped = "\0".join(new).encode().decode("latin-1").translate(self.visible).split(self.visible[0])
             model = self.tokenizer.model.tokenize
             self.word_ids.add([[token.id for token in model(word)] for word in mapped])
+        self.word_uses = _counted(self.word_uses, codes, len(self.words))
         return self.word_ids.starts[codes], self.word_ids.lengths[codes]
 
     def _learn(self):
@@ -147,6 +173,7 @@ class TextEncoder:
     def _codes_of(self, keys: list) -> np.ndarray:
         codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))
         self._learn()
+        self.chunk_uses = _counted(self.chunk_uses, codes, len(self.codes))
         return codes
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
