@@ -6,7 +6,8 @@ import os
 
 import pytest
 
-from tickforge.plans import bars, dashboard
+from tickforge.operators.upsert import upsert
+from tickforge.plans import bars, dashboard, store
 
 
 def plan(df) -> str:
@@ -55,3 +56,17 @@ def test_filters_reach_the_scans(spark, tables):
 def test_no_cross_joins(spark, tables, job):
     text = plan(getattr(dashboard, job)(spark, tables))
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+@pytest.mark.parametrize("job, table, scans", [
+    (bars.unmapped_tickers, "bar_records", 1), (store.store_integrity, "price_store", 1),
+    (store.store_integrity, "metric_store", 1)])
+def test_large_tables_are_read_once(spark, tables, job, table, scans):
+    assert plan(job(spark, tables)).count(f"{table}.parquet") == scans
+
+
+def test_upsert_reads_each_side_once(spark, tables):
+    prices = spark.read.parquet(os.path.join(tables, "price_store.parquet"))
+    bars_in = store.stored_prices(bars.clean_bars(spark, tables), spark.read.parquet(os.path.join(tables, "stock_store.parquet")))
+    text = plan(upsert(prices, bars_in, store.PRICE_KEYS))
+    assert text.count("bar_records.parquet") == 1 and text.count("price_store.parquet") == 1

@@ -154,12 +154,11 @@ def unmapped_tickers(records: DataFrame, sectors: DataFrame) -> DataFrame:
     """
     usable = (usable_records(records).groupBy(F.col("bar_ticker").alias("ticker"))
               .agg(F.count(F.lit(1)).alias("records")))
-    listed = sectors.select("ticker")
-    no_listing = (usable.join(sized_broadcast(listed), "ticker", "left_anti")
-                  .select("ticker", F.lit("no_listing").alias("side"), "records"))
-    no_bars = (listed.join(usable.select("ticker"), "ticker", "left_anti")
-               .select("ticker", F.lit("no_bars").alias("side"), F.lit(0).cast("bigint").alias("records")))
-    return no_listing.unionByName(no_bars)
+    listed = sectors.select("ticker", F.lit(True).alias("listed"))
+    return (usable.join(listed, "ticker", "full_outer")
+            .where(F.col("listed").isNull() | F.col("records").isNull())
+            .select("ticker", F.when(F.col("listed").isNull(), "no_listing").otherwise("no_bars").alias("side"),
+                    F.coalesce("records", F.lit(0).cast("bigint")).alias("records")))
 
 
 def restated_bars(records: DataFrame, sectors: DataFrame) -> DataFrame:

@@ -98,24 +98,22 @@ def integrity(stocks: DataFrame, prices: DataFrame, metrics: DataFrame) -> DataF
     unknown_stock: the stock_id is no stock id; missing_metrics / missing_price: the key has no
     partner in the other fact; duplicate_key: the key occurs twice in its table.
     """
-    ids = sized_broadcast(stocks.select(F.col("id").alias("stock_id")).distinct())
-
-    def keyed(df: DataFrame, table: str) -> DataFrame:
-        return (df.groupBy(*PRICE_KEYS).agg(F.count(F.lit(1)).alias("n"))
-                .withColumn("source_table", F.lit(table)))
-
-    p = keyed(prices, "price_store")
-    m = keyed(metrics, "metric_store")
-    out = []
-    for facts in (p, m):
-        out.append(facts.join(ids, "stock_id", "left_anti").withColumn("rule", F.lit("unknown_stock")))
-        out.append(facts.where(F.col("n") > 1).withColumn("rule", F.lit("duplicate_key")))
-    out.append(p.join(m.select(*PRICE_KEYS), PRICE_KEYS, "left_anti").withColumn("rule", F.lit("missing_metrics")))
-    out.append(m.join(p.select(*PRICE_KEYS), PRICE_KEYS, "left_anti").withColumn("rule", F.lit("missing_price")))
-    result = out[0]
-    for part in out[1:]:
-        result = result.unionByName(part)
-    return result.select("source_table", *PRICE_KEYS, "rule")
+    known = sized_broadcast(stocks.select(F.col("id").alias("stock_id"), F.lit(True).alias("known")).distinct())
+
+    def keys(facts: DataFrame, price: int) -> DataFrame:
+        return facts.select(*PRICE_KEYS, F.lit(price).alias("price"), F.lit(1 - price).alias("metric"))
+
+    # Each fact is read once: a key's rows are counted per table, and the rules follow from the counts.
+    counts = (keys(prices, 1).unionAll(keys(metrics, 0)).groupBy(*PRICE_KEYS)
+              .agg(F.sum("price").alias("price"), F.sum("metric").alias("metric")).join(known, "stock_id", "left"))
+    unknown = F.col("known").isNull()
+    broken = [
+        F.when(rule, F.struct(F.lit(f"{table}_store").alias("source_table"), F.lit(name).alias("rule")))
+        for table, other, missing in (("price", "metric", "missing_metrics"), ("metric", "price", "missing_price"))
+        for name, rule in (("unknown_stock", (F.col(table) > 0) & unknown), ("duplicate_key", F.col(table) > 1),
+                           (missing, (F.col(table) > 0) & (F.col(other) == 0)))]
+    return (counts.select(*PRICE_KEYS, F.explode(F.array_compact(F.array(*broken))).alias("b"))
+            .select("b.source_table", *PRICE_KEYS, "b.rule"))
 
 
 def store_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
