@@ -210,21 +210,25 @@ def best_and_worst(totals: DataFrame, n: int = 10, value: str = "total_return")
     return best.unionByName(worst)
 
 
-def trailing_year(panel: DataFrame, days: int = 365) -> DataFrame:
-    """Rows dated on or after the panel's latest date minus ``days`` days."""
-    latest = panel.agg(F.max("date")).scalar()
-    return panel.where(F.col("date") >= F.date_sub(latest, days))
-
-
 def trailing_year_as_of(panel: DataFrame, as_of, days: int = 365) -> DataFrame:
     """Rows whose date, taken as midnight, is at or after ``as_of`` minus ``days`` days."""
     cutoff = F.lit(as_of).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(days)} DAYS")
     return panel.where(F.col("date").cast("timestamp_ntz") >= cutoff)
 
 
-def yearly_ranking(panel: DataFrame, n: int = 10) -> DataFrame:
-    """Best and worst n by cumulative return since the first bar, over the last year of data."""
-    return best_and_worst(latest_cumulative_return(trailing_year(panel)), n)
+def yearly_ranking(panel: DataFrame, n: int = 10, days: int = 365) -> DataFrame:
+    """Best and worst n by cumulative return since the first bar, over the ``days`` days up to the panel's
+    latest date.
+
+    The panel is reduced to one row per ticker first, which tells both the latest date and, as only
+    each ticker's last return counts, whether that return lies in the year.
+    """
+    returned = F.max(F.when(F.col("cumulative_return").isNotNull(), F.col("date")))
+    tickers = materialize(panel.groupBy(*_keys(panel)).agg(
+        F.max("date").alias("_last"), returned.alias("_returned"), latest_non_null("cumulative_return").alias("_total")))
+    cutoff = F.date_sub(tickers.agg(F.max("_last")).scalar(), days)
+    return best_and_worst(tickers.where(F.col("_last") >= cutoff).select(
+        "ticker", F.when(F.col("_returned") >= cutoff, F.col("_total")).alias("total_return")), n)
 
 
 def yearly_ranking_as_of(panel: DataFrame, as_of, n: int = 10) -> DataFrame:
