@@ -19,6 +19,12 @@ def parse_bar_date(text: Column) -> Column:
     return F.when(text.rlike(BAR_DATE_PATTERN), day)
 
 
+def parse_bar_time(text: Column) -> Column:
+    """The start of an intraday bar (``YYYY-MM-DD``, a space or 'T', ``HH:MM:SS``), or NULL."""
+    shape = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+    return F.when(text.rlike(shape), text.try_cast("timestamp_ntz"))
+
+
 def month_key(d: Column) -> Column:
     """Month label such as ``2024-01``."""
     return F.date_format(d, "yyyy-MM")

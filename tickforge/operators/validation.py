@@ -17,7 +17,9 @@ restatement replaces an earlier version.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.dates import parse_bar_date
@@ -25,6 +27,7 @@ from tickforge.functions.numeric import PRICE_LIMIT
 from tickforge.functions.text import label_key, normalize_ticker
 from tickforge.operators.joins import sized_broadcast
 
+Parser = Callable[[Column], Column]
 PRICE_COLUMNS = ("open", "high", "low", "close")
 BAR_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 RULES = ("missing_ticker", "bad_date", "missing_price", "price_out_of_range",
@@ -43,12 +46,14 @@ def _price_out_of_range(c: str) -> F.Column:
             & (F.abs(F.round(col, 2)) >= F.lit(PRICE_LIMIT)))
 
 
-def with_rule_flags(records: DataFrame) -> DataFrame:
-    """Add ``bar_ticker``, ``bar_date`` and one boolean per rule that needs no sector map."""
+def with_rule_flags(records: DataFrame, parse: Parser = parse_bar_date) -> DataFrame:
+    """Add ``bar_ticker``, ``bar_date`` and one boolean per rule that needs no sector map.
+
+    ``parse`` turns the text in ``date`` into the bar's date, or its time for intraday bars."""
     ticker = normalize_ticker(F.col("ticker"))
     return records.withColumns({
         "bar_ticker": F.when(ticker != "", ticker),
-        "bar_date": parse_bar_date(F.col("date")),
+        "bar_date": parse(F.col("date")),
     }).withColumns({
         "missing_ticker": F.col("bar_ticker").isNull(),
         "bad_date": F.col("bar_date").isNull(),
@@ -65,22 +70,23 @@ def _any(conditions) -> F.Column:
     return result
 
 
-def usable_records(records: DataFrame) -> DataFrame:
+def usable_records(records: DataFrame, parse: Parser = parse_bar_date) -> DataFrame:
     """Records that pass every rule except the sector lookup, with normalised ticker and date."""
-    flagged = with_rule_flags(records)
+    flagged = with_rule_flags(records, parse)
     ok = ~(F.col("missing_ticker") | F.col("bad_date") | F.col("missing_price")
            | F.col("price_out_of_range") | F.col("missing_volume"))
     return flagged.where(ok)
 
 
-def mapped_records(records: DataFrame, sectors: DataFrame, with_labels: bool = True) -> DataFrame:
+def mapped_records(records: DataFrame, sectors: DataFrame, with_labels: bool = True,
+                   parse: Parser = parse_bar_date) -> DataFrame:
     """Usable records whose ticker is in the sector map.
 
     Columns: ticker, date (date), open, high, low, close, volume, the record identity
     (file_modified, source_file, record_index) and, with ``with_labels``, the map's company and
     sector.
     """
-    usable = usable_records(records).select(
+    usable = usable_records(records, parse).select(
         F.col("bar_ticker").alias("ticker"), F.col("bar_date").alias("date"),
         *PRICE_COLUMNS, "volume", "file_modified", "source_file", "record_index")
     if with_labels:
@@ -118,13 +124,13 @@ def clean_bars(records: DataFrame, sectors: DataFrame) -> DataFrame:
 RAW_COLUMNS = ("ticker", "date", "open", "high", "low", "close", "volume")
 
 
-def violation_rows(records: DataFrame, sectors: DataFrame) -> DataFrame:
+def violation_rows(records: DataFrame, sectors: DataFrame, parse: Parser = parse_bar_date) -> DataFrame:
     """One row per rule a raw record breaks, carrying the record's identity and raw values.
 
     Repeated copies of a record give repeated rows; deduplicate on
     (source_file, record_index, rule).
     """
-    flagged = with_rule_flags(records)
+    flagged = with_rule_flags(records, parse)
     known = sized_broadcast(sectors.select(F.col("ticker").alias("bar_ticker"),
                                            F.lit(True).alias("mapped")))
     flagged = flagged.join(known, "bar_ticker", "left").withColumn(
@@ -138,12 +144,12 @@ def bar_violations(records: DataFrame, sectors: DataFrame) -> DataFrame:
     return violation_rows(records, sectors).select("source_file", "record_index", "rule").distinct()
 
 
-def quarantine_rows(records: DataFrame, sectors: DataFrame) -> DataFrame:
+def quarantine_rows(records: DataFrame, sectors: DataFrame, parse: Parser = parse_bar_date) -> DataFrame:
     """Every rejected record with the rule it breaks (one row per record and rule).
 
     Only violating rows are shuffled; valid records never leave their scan task.
     """
-    return violation_rows(records, sectors).dropDuplicates(["source_file", "record_index", "rule"])
+    return violation_rows(records, sectors, parse).dropDuplicates(["source_file", "record_index", "rule"])
 
 
 def unmapped_tickers(records: DataFrame, sectors: DataFrame) -> DataFrame:
