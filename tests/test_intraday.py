@@ -1,8 +1,10 @@
 """Minute bars: indicators in blocks equal those of one window per ticker, and days add up."""
 
+import math
 import os
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from tickforge.operators import indicators, long_history
@@ -19,10 +21,12 @@ def test_blocks_equal_whole_windows(spark, tables):
     got = {(r.ticker, r.time): r for r in long_history.bar_metrics(minutes, block=60).collect()}
     whole = indicators.bar_metrics(minutes, order="time").withColumnRenamed("daily_return", "bar_return").collect()
     assert len(got) == len(whole) > 0
-    for row in whole:
-        for name in ("prev_close", "bar_return", "volatility", "cumulative_return", "ma20", "ma50"):
-            expected = row[name] if row[name] is None else pytest.approx(row[name], rel=1e-6, abs=1e-6)
-            assert got[row.ticker, row.time][name] == expected, name
+    names = ("prev_close", "bar_return", "volatility", "cumulative_return", "ma20", "ma50")
+    for row in map(Row.asDict, whole):
+        found = got[row["ticker"], row["time"]].asDict()
+        for name in names:
+            a, b = found[name], row[name]
+            assert a == b or math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6), name
 
 
 def test_days_count_every_minute_bar(spark, tables):
