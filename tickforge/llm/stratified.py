@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickforge.llm.work import buckets_for, ranked, staged
+from tickforge.llm.work import ROW_KEY, buckets_for, keyed, ranked, staged
 
 
 def stratified_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
@@ -47,6 +47,8 @@ def stratified_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
 def write_stratified(docs: DataFrame, folder: str, shards: int, seed: int = 0) -> None:
     """Write the rows of ``docs`` to ``folder/shard=<n>``, each in the order of its slots."""
-    placed = stratified_shards(docs, shards, seed).select("doc_id", "shard", "slot")
-    (docs.drop("shard", "slot").join(placed, "doc_id").repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    rows = keyed(docs.drop("shard", "slot"), "stratified-rows")
+    placed = stratified_shards(rows.select(F.col(ROW_KEY).alias("doc_id"), "text", "source"), shards, seed).select(
+        F.col("doc_id").alias(ROW_KEY), "shard", "slot")
+    (rows.join(placed, ROW_KEY).drop(ROW_KEY).repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(folder))

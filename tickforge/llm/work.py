@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tickforge.session import fresh_dir
 
+ROW_KEY = "_row_key"
+
 
 def staged(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to a new folder in the shared folder and read it back, so that later steps
@@ -21,6 +23,12 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(df: DataFrame, purpose: str) -> DataFrame:
+    """Give every row a key of its own in a stored table, so that the key stays the same however
+    often the table is read.  Joins on it neither lose rows with NULL ids nor multiply repeated ones."""
+    return staged(df.withColumn(ROW_KEY, F.monotonically_increasing_id()), purpose)
+
+
 def buckets_for(rows: int, rows_per_bucket: int = 200_000, least: int = 64) -> int:
     """How many buckets keep one bucket's rows within a task, whatever the table's size."""
     return max(least, math.ceil(rows / rows_per_bucket))
