@@ -3,12 +3,14 @@
 Every language has a codeword of bits, and one binary classifier over hashed character n-grams
 predicts each bit.  A text gets the language whose codeword costs the classifiers least, each bit
 weighted by how reliable its classifier was in training; when the runner-up is close, the text is
-flagged as ambiguous.
+flagged as ambiguous.  A text that costs more than labelled texts kept out of training fits no
+language.
 """
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -22,7 +24,9 @@ from tickforge.llm.tokens import portions
 
 FEATURES = 4096
 UNDETERMINED = "und"
+MARGIN = 1.25                               # unseen texts may be in a little more doubt than the sample
 LETTER = regex.compile(r"\p{L}")
+PLAIN = regex.compile(r"(?<!\S)[\p{L}\p{M}'’-]+[.,;:!?]*(?!\S)")
 
 
 def features(texts: list[str | None]) -> np.ndarray:
@@ -61,6 +65,7 @@ class LanguageModel:
     weights: np.ndarray                     # features x bits
     bias: np.ndarray
     trust: np.ndarray                       # weight of each bit's loss
+    most_doubt: float = math.inf            # what texts in one of the languages stay below
 
     @staticmethod
     def fit(shares: np.ndarray, labels: list[str], steps: int = 300) -> LanguageModel:
@@ -80,11 +85,37 @@ class LanguageModel:
         return LanguageModel(languages, code, (weights / spread[:, None]).astype(np.float32),
                              bias - mean / spread @ weights, np.log(right + 1e-3) - np.log(1.001 - right))
 
+    def losses(self, shares: np.ndarray) -> np.ndarray:
+        """What each bit of each language's codeword costs, by text, language and bit."""
+        margins = shares @ self.weights + self.bias
+        return np.logaddexp(0, -margins[:, None, :] * self.code[None]) * self.trust
+
+    def doubt(self, shares: np.ndarray) -> np.ndarray:
+        """How badly each text fits every language.  A text between two languages is no noise: it
+        may fit the bits on which the two agree instead of one whole codeword."""
+        losses = self.losses(shares)
+        cost = losses.sum(2) / self.trust.sum()
+        if len(self.languages) < 3:
+            return cost.min(1)
+        best, second = np.argsort(cost, axis=1)[:, :2].T
+        agreed = self.code[best] == self.code[second]
+        shared = (losses[np.arange(len(best)), best] * agreed).sum(1) / np.maximum((self.trust * agreed).sum(1), 1e-9)
+        return np.where(agreed.any(1), np.minimum(cost.min(1), shared), cost.min(1))
+
+    def fits(self, texts: list[str], most_doubt: float) -> np.ndarray:
+        """Whether each text is in a language.  Addresses, numbers or a change of language can put a
+        clean text in doubt, so a doubtful one fits if its plain words or either half of them do."""
+        fit = self.doubt(features(texts)) <= most_doubt
+        for i in np.flatnonzero(~fit):
+            if plain := PLAIN.findall(texts[i]):
+                half = (len(plain) + 1) // 2
+                parts = [" ".join(p) for p in (plain, plain[:half], plain[half:]) if p]
+                fit[i] = self.doubt(features(parts)).min() <= most_doubt
+        return fit
+
     def predict(self, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Best language's index, its score (0 to 1) and its lead over the second."""
-        margins = shares @ self.weights + self.bias
-        loss = np.logaddexp(0, -margins[:, None, :] * self.code[None])
-        cost = (loss * self.trust).sum(2) / self.trust.sum()
+        cost = self.losses(shares).sum(2) / self.trust.sum()
         chance = np.exp(-4 * (cost - cost.min(1, keepdims=True)))
         chance /= chance.sum(1, keepdims=True)
         order = np.sort(chance, axis=1)
@@ -93,24 +124,39 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, per_language: int = 400) -> LanguageModel | None:
-    """Fit on at most ``per_language`` documents of each language (whole texts), chosen by a hash
-    of ``doc_id``; ``None`` if no document has both letters and a language."""
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    sample = usable.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= per_language)
+    """Fit on at most ``per_language`` documents of each language (whole texts), chosen by a hash;
+    ``None`` if no document has both letters and a language.  As many others, or a fifth of a
+    language with few documents, are kept out to set how much doubt is normal."""
+    usable = (docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+              .select("lang", "text", F.xxhash64("doc_id", "text").alias("_turn")))
+    # Rows far beyond the sample are left out before the sort, so no task sees a language's whole text.
+    most = 2 * per_language
+    share = F.lit(1.5 * most + 100) / F.col("_of")
+    early = F.pmod("_turn", F.lit(1 << 40)) / F.lit(float(1 << 40)) < share
+    near = usable.join(F.broadcast(usable.groupBy("lang").agg(F.count("*").alias("_of"))), "lang").where(early)
+    order = Window.partitionBy("lang").orderBy(F.pmod("_turn", F.lit(1 << 40)), "_turn")
+    sample = (near.dropDuplicates(["lang", "_turn"]).withColumn("_n", F.row_number().over(order))
+              .where(F.col("_n") <= most))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for begin, end in portions(texts):
                 rows = [row.tobytes() for row in features(texts[begin:end])]
-                yield pa.RecordBatch.from_arrays([batch.column("lang").slice(begin, end - begin),
-                                                  pa.array(rows, pa.binary())], ["lang", "shares"])
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch.column(c).slice(begin, end - begin) for c in ("lang", "_n")), pa.array(rows, pa.binary())],
+                    ["lang", "_n", "shares"])
 
-    rows = sample.select("lang", "text").mapInArrow(extract, "lang string, shares binary").collect()
+    rows = sample.select("lang", "_n", "text").mapInArrow(extract, "lang string, _n int, shares binary").collect()
     if not rows:
         return None
-    return LanguageModel.fit(np.stack([np.frombuffer(r["shares"], np.float32) for r in rows]), [r["lang"] for r in rows])
+    shares = np.stack([np.frombuffer(r["shares"], np.float32) for r in rows])
+    sizes = Counter(r["lang"] for r in rows)
+    fitted = np.array([r["_n"] <= min(per_language, math.ceil(0.8 * sizes[r["lang"]])) for r in rows])
+    model = LanguageModel.fit(shares[fitted], [r["lang"] for r, f in zip(rows, fitted) if f])
+    if not fitted.all():
+        model.most_doubt = MARGIN * float(model.doubt(shares[~fitted]).max())
+    return model
 
 
 def predict(model: LanguageModel | None, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -144,15 +190,18 @@ def identify(docs: DataFrame, model: LanguageModel | None, ambiguous: float = 0.
             .mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean"))
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``text`` has a language."""
+def keep_identified(docs: DataFrame, model: LanguageModel | None, most_doubt: float = math.inf) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` has letters and, if there is a
+    model, fits one of its languages with at most ``most_doubt``."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for begin, end in portions(texts):
-                names = predict(sent.value, texts[begin:end])[0]
-                yield batch.slice(begin, end - begin).filter(pa.array(names != UNDETERMINED, pa.bool_()))
+                kept = np.array([bool(t and LETTER.search(t)) for t in texts[begin:end]], bool)
+                if sent.value and most_doubt < math.inf and kept.any():
+                    kept[kept] = sent.value.fits([t for t, k in zip(texts[begin:end], kept) if k], most_doubt)
+                yield batch.slice(begin, end - begin).filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
