@@ -4,7 +4,7 @@ The share of an item's word n-grams that a document holds (containment) says lit
 Jaccard similarity when the document is long, so MinHash is applied to parts of matching size:
 items are grouped into size classes, and for each class documents are cut into overlapping windows
 of two to four item lengths.  An item that shares a minimum with a window is a candidate; exact
-containment in the whole document decides.
+containment in the whole document decides.  Items too short for one n-gram are looked up as they are.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from tickforge.llm.ngrams import distinct, word_ngrams
 from tickforge.llm.tokens import portions
 
 HASHES = 32                                  # an item at 0.8 containment is missed once in a thousand
-SMALLEST = 8                                 # window step of the smallest class, in n-grams
 LEAKS = "doc_id long, item_id long, containment double"
 
 
@@ -39,11 +38,15 @@ class ItemIndex:
 
     keys: list = field(default_factory=list)
     sets: list = field(default_factory=list)
-    classes: dict = field(default_factory=dict)
+    classes: dict = field(default_factory=dict)     # by the power of two that is the window step in n-grams
+    short: dict = field(default_factory=dict)       # by number of words: hashes and keys of items below n words
 
     def build(self) -> ItemIndex:
-        sizes = np.array([len(s) for s in self.sets])
-        level = np.maximum(0, np.ceil(np.log2(np.maximum(sizes, 1) / SMALLEST))).astype(int)
+        for size, items in self.short.items():
+            hashes, keys = np.array([h for h, _ in items], np.uint64), np.array([k for _, k in items], object)
+            order = np.argsort(hashes)
+            self.short[size] = hashes[order], keys[order]
+        level = np.array([(len(s) - 1).bit_length() for s in self.sets], int)
         for c in np.unique(level):
             members = np.flatnonzero(level == c)
             tables = []
@@ -56,14 +59,16 @@ class ItemIndex:
 
     def candidates(self, grams: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Per size class: its step in n-grams, and matching windows and items."""
-        top = max(self.classes)
-        block = SMALLEST << top
+        if not self.classes:
+            return
+        least, top = min(self.classes), max(self.classes)
+        block = 1 << top
         padded = np.full(-(-len(grams) // block) * block, np.iinfo(np.uint32).max, np.uint32)
         found = {c: [] for c in self.classes}
         for k in range(HASHES):
             padded[:len(grams)] = minima(grams, k)
-            low = padded.reshape(-1, SMALLEST).min(1)
-            for c in range(top + 1):
+            low = padded.reshape(-1, 1 << least).min(1)
+            for c in range(least, top + 1):
                 if c in self.classes:
                     window = np.minimum(low, np.append(low[1:], low[-1:]))
                     values, members = self.classes[c][k]
@@ -79,11 +84,22 @@ class ItemIndex:
         for c, pairs in found.items():
             if pairs:
                 pairs = np.unique(np.concatenate(pairs), axis=0)
-                yield SMALLEST << c, pairs[:, 0], pairs[:, 1]
+                yield 1 << c, pairs[:, 0], pairs[:, 1]
+
+    def short_items(self, texts: list[str | None]) -> Iterator[tuple[int, int | None]]:
+        """Each text and the key of each item below ``n`` words that stands in it."""
+        for size, (hashes, keys) in self.short.items():
+            grams, offsets = word_ngrams(texts, size)
+            first = np.searchsorted(hashes, grams)
+            hit = np.flatnonzero(hashes[np.minimum(first, len(hashes) - 1)] == grams)
+            text = np.searchsorted(offsets, hit, side="right") - 1
+            for t, begin in np.unique(np.stack([text, first[hit]], 1), axis=0).tolist():
+                end = np.searchsorted(hashes, hashes[begin], side="right")    # items may be equal
+                yield from ((t, key) for key in keys[begin:end])
 
 
 def leaks_in(texts: list[str | None], index: ItemIndex, least: float, n: int) -> list[tuple[int, int, float]]:
-    """(text, item, containment) of every item found in a text."""
+    """(text, item's key, containment) of every item found in a text."""
     grams, offsets = word_ngrams(texts, n)
     if not len(grams):
         return []
@@ -93,7 +109,7 @@ def leaks_in(texts: list[str | None], index: ItemIndex, least: float, n: int) ->
         last = np.searchsorted(offsets, np.minimum((windows + 2) * step, len(grams)) - 1, side="right") - 1
         for a, b, item in zip(first.tolist(), last.tolist(), items.tolist()):
             pairs.update((text, item) for text in range(a, b + 1))
-    out, held, own = [], None, None
+    out, held, own = [(text, key, 1.0) for text, key in index.short_items(texts)], None, None
     for text, item in sorted(pairs):
         if text != held:
             held, own = text, np.unique(grams[offsets[text]:offsets[text + 1]] >> np.uint64(20))
@@ -102,7 +118,7 @@ def leaks_in(texts: list[str | None], index: ItemIndex, least: float, n: int) ->
             place = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
             share = float((own[place] == wanted).mean())
             if share >= least:
-                out.append((text, item, share))
+                out.append((text, index.keys[item], share))
     return out
 
 
@@ -113,7 +129,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, n: int = 5
 
     One row per document and item: ``doc_id``, ``item_id``, ``containment``.  Case and punctuation
     do not matter.  Texts without words hold and match nothing; an item of fewer than ``n`` words
-    matches only a document of just these words.  Items are sent to the tasks in passes of at most
+    is found wherever these words follow each other.  Items are sent to the tasks in passes of at most
     ``grams_per_pass`` n-grams (and one item at least), so what is sent does not grow with the benchmark.
     """
     spark = docs.sparkSession
@@ -129,21 +145,25 @@ def find_leaks(docs: DataFrame, items: DataFrame, least: float = 0.8, n: int = 5
                     found = leaks_in(texts[begin:end], sent.value, least, n)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([ids[begin + t] for t, _, _ in found], pa.int64()),
-                         pa.array([sent.value.keys[i] for _, i, _ in found], pa.int64()),
+                         pa.array([key for _, key, _ in found], pa.int64()),
                          pa.array([s for _, _, s in found], pa.float64())], ["doc_id", "item_id", "containment"])
 
         return documents.mapInArrow(run, LEAKS)
 
     passes, index, held = [], ItemIndex(), 0
     for row in items.select(F.col("item_id").cast("long"), F.col("text").cast("string")).toLocalIterator():
-        grams = distinct(*word_ngrams([row["text"]], n))[0]
-        if not len(grams):
+        size = len(word_ngrams([row["text"]], 1)[0])
+        if not size:
             continue
+        grams = distinct(*word_ngrams([row["text"]], n))[0]
         if held and held + len(grams) > grams_per_pass:
             passes.append(search(index))
             index, held = ItemIndex(), 0
-        index.keys.append(row["item_id"])
-        index.sets.append(grams)
+        if size < n:
+            index.short.setdefault(size, []).append((word_ngrams([row["text"]], size)[0][0], row["item_id"]))
+        else:
+            index.keys.append(row["item_id"])
+            index.sets.append(grams)
         held += len(grams)
     if held:
         passes.append(search(index))
