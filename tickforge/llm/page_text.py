@@ -24,8 +24,13 @@ from pyspark.sql import functions as F
 from tickforge.llm.tokens import portions
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b[^>]*+>"
-    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*+>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>", re.S)
+#: Elements that hold plain characters up to their end tag, or else to the end of the page.
+RAW = {name: re.compile(rf"</{name}(?=[\s/>])[^>]*+>", re.I) for name in ("script", "style", "textarea", "title")}
+#: Elements whose content is no text of the page, and those of them that cannot hold a section.
+HIDDEN = frozenset("noscript template select button svg iframe object".split())
+SHORT = ("select", "button", "svg", "iframe")
+SECTIONS = frozenset("article main section body".split())
 ATTRIBUTE = re.compile(r"""\b(class|id|role|aria-label|itemprop|data-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark meter "
@@ -67,6 +72,40 @@ def attribute_words(attributes: str) -> tuple[list[str], str | None]:
     return words, label
 
 
+def markup(source: str) -> list[tuple[int, int, str | None, str, str]]:
+    """Where each tag or other markup begins and ends, with a tag's slash, name and attributes.
+
+    Raw and hidden elements are one piece with all they hold.  A hidden element without an end tag of
+    its own, or closed in its start tag as drawings may be, hides nothing.
+    """
+    pieces, opened, at = [], {name: [] for name in HIDDEN}, 0
+    while match := MARKUP.search(source, at):
+        begin, at = match.span()
+        end, name, attributes = match.groups()
+        name = name and name.lower()
+        if name in RAW:
+            if not end and not (opened["svg"] and attributes.endswith("/")):
+                last = RAW[name].search(source, at)
+                at = last.end() if last else len(source)
+            name = None
+        elif name in HIDDEN:
+            if end and opened[name]:
+                first = opened[name].pop()
+                begin = pieces[first][0]
+                del pieces[first:]
+                for others in opened.values():
+                    while others and others[-1] >= first:
+                        others.pop()
+            elif not end and not (name == "svg" and attributes.endswith("/")):
+                opened[name].append(len(pieces))
+            name = None
+        elif name in SECTIONS:
+            for short in SHORT:
+                opened[short].clear()
+        pieces.append((begin, at, end, name, attributes))
+    return pieces
+
+
 def parse(source: str | None) -> Page:
     """Build the tree of a page.  Unclosed and misplaced tags are handled as browsers do: a block
     closes an open paragraph, and an end tag closes everything inside its element."""
@@ -93,13 +132,11 @@ def parse(source: str | None) -> Page:
             linked += len(piece) if links else 0
 
     source = source or ""
-    for match in MARKUP.finditer(source):
-        add(source[at:match.start()])
-        at = match.end()
-        end, name, attributes = match.group(2, 3, 4)
+    for begin, after, end, name, attributes in markup(source):
+        add(source[at:begin])
+        at = after
         if name is None:
             continue
-        name = name.lower()
         if name in INLINE:
             if name == "a":
                 links = 0 if end else 1
