@@ -152,6 +152,12 @@ def test_moving_averages_need_full_windows(spark):
     assert not math.isnan(vol[59].rolling_volatility)
 
 
+def test_moving_averages_keep_digits_after_a_large_price(spark):
+    rows = [("T", dt.date(2020, 1, 1) + dt.timedelta(days=i), 9e7 if i < 30 else 0.02) for i in range(60)]
+    df = spark.createDataFrame(rows, "ticker string, date date, close double")
+    assert I.bar_metrics(df).orderBy(F.desc("date")).first().ma20 == pytest.approx(0.02, rel=1e-12)
+
+
 def test_small_helpers(spark):
     from tickforge.functions.dates import format_date
     from tickforge.functions.numeric import format_percent, round_half_even, to_metric, to_price

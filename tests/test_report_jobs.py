@@ -72,6 +72,23 @@ def test_risk_report_by_hand(spark):
     assert found == {"A": (2.0, 75.0, 5), "B": (0.0, 0.0, 3), "C": (None, None, None)}
 
 
+def test_beta_is_null_when_the_market_stands_still(spark):
+    """A market mean of 0.2 on every date, over one, two or three tickers, is constant."""
+    rows = [("A", 1, 0.1), ("B", 1, 0.3), ("A", 2, 0.2), ("A", 3, 0.1), ("B", 3, 0.2), ("C", 3, 0.3), ("C", 2, 0.2)]
+    panel = spark.createDataFrame(rows, "ticker string, d int, daily_return double").select(
+        "ticker", "daily_return", F.date_from_unix_date("d").alias("date"), F.lit(1.0).alias("close"))
+    assert {r.beta for r in risk_report(panel).collect()} == {None}
+
+
+def test_equal_sectors_rank_by_name(spark):
+    """0.1 + 0.2 + 0.3 is a little more than 0.6 in binary; the sectors still tie."""
+    rows = [("A", "Y", 1, 0.1), ("A", "Y", 2, 0.2), ("A", "Y", 3, 0.3), ("B", "X", 1, 0.6)]
+    panel = spark.createDataFrame(rows, "ticker string, sector string, d int, daily_return double").select(
+        "ticker", "sector", "daily_return", F.date_from_unix_date("d").alias("date"))
+    assert [(r["rank"], r.sector, r.monthly_return) for r in P.sector_rotation(panel).orderBy("rank").collect()] == [
+        (1, "X", 0.6), (2, "Y", 0.6)]
+
+
 def test_missing_bars_by_hand(spark):
     bars = spark.createDataFrame([("A", 1), ("B", 2), ("B", 3), ("A", 4), ("B", 5), ("A", 8), ("B", 8)], "ticker string, d int")
     found = rows(missing_bars(bars.select("ticker", F.date_from_unix_date("d").alias("date"))))

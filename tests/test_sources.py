@@ -39,3 +39,11 @@ def test_listing_csv_round_trip(spark):
     export_csv(listing, out)
     back = spark.read.option("header", True).csv(out)
     assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in listing.collect())
+
+
+def test_exported_text_reads_back_as_it_was(spark):
+    # Made-up names with edge spaces, quotes, a backslash, a comma and a line break.
+    rows = [("  A Co ", "TECH", "A: A"), ('B "best" Co', "x, y", "B\\"), ("C\nCo", "\tTECH", "C: C")]
+    out = os.path.join(fresh_dir(spark, "text-export-test"), "names")
+    export_csv(spark.createDataFrame(rows, "COMPANY string, sector string, Symbol string"), out)
+    assert sorted(tuple(r) for r in read_listing_csv(spark, out).collect()) == sorted(rows)

@@ -50,13 +50,11 @@ def bar_metrics(bars: DataFrame, key: str = "ticker", order: str = "date", close
                                     finite_or_null(F.sum("daily_return").over(running))),
     }
     if ma_windows:
-        # Moving means as differences of one running sum: O(1) per row for every window size,
-        # where a sliding frame re-aggregates its n rows for each row.
-        out = out.withColumn("_sum", F.sum(close).over(running))
+        # Each mean adds up its own rows: a difference of running sums would lose the digits of
+        # small prices after a very large one.
         for n in ma_windows:
-            earlier = F.coalesce(F.lag("_sum", n).over(w), F.lit(0.0))
-            cols[f"ma{n}"] = F.when(F.col("_pos") >= n, (F.col("_sum") - earlier) / F.lit(float(n)))
-    return out.withColumns(cols).drop("_pos", "_sum")
+            cols[f"ma{n}"] = F.when(F.col("_pos") >= n, F.avg(close).over(_trailing(key, order, n)))
+    return out.withColumns(cols).drop("_pos")
 
 
 def rolling_volatility(panel: DataFrame, value: str = "daily_return", n: int = 30,

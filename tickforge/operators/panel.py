@@ -56,6 +56,17 @@ def _keys(panel: DataFrame) -> list[str]:
     return [c for c in PER_STOCK if c in panel.columns]
 
 
+def exact_percent(value: str) -> Column:
+    """A stored return in percent as the decimal that it stands for (at most 4 places), so that sums
+    do not depend on the order of rows and equal groups tie."""
+    return F.col(value).cast("decimal(16,4)")
+
+
+def exact_mean(value: str) -> Column:
+    """Mean of a decimal column, the same double for equal means of groups of different sizes."""
+    return (F.sum(value).cast("decimal(22,4)") / F.count(value)).cast("double")
+
+
 def latest_non_null(value: str, order: str = "date") -> Column:
     """The value on the latest ``order`` where it is non-null (NULL when there is none)."""
     return F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order)))
@@ -116,7 +127,7 @@ def monthly_returns(panel: DataFrame) -> DataFrame:
     keys = _keys(panel)
     return (panel.withColumn("month", month_key(F.col("date")))
             .groupBy(*keys, "month")
-            .agg(F.coalesce(F.sum(F.col("daily_return").cast("decimal(16,4)")).cast("double"), F.lit(0.0)).alias("monthly_return"))
+            .agg(F.coalesce(F.sum(exact_percent("daily_return")).cast("double"), F.lit(0.0)).alias("monthly_return"))
             .select("month", "ticker", "monthly_return"))
 
 
@@ -151,10 +162,10 @@ def sector_rotation(panel: DataFrame) -> DataFrame:
     keys = _keys(panel)
     per_ticker = (panel.withColumn("month", month_key(F.col("date")))
                   .groupBy(*keys, "month")
-                  .agg(F.coalesce(F.sum("daily_return"), F.lit(0.0)).alias("r"),
+                  .agg(F.coalesce(F.sum(exact_percent("daily_return")), F.lit(0)).alias("r"),
                        F.first("sector").alias("sector")))
     sectors = (per_ticker.groupBy("month", "sector")
-               .agg(F.avg("r").alias("monthly_return"), F.count(F.lit(1)).alias("tickers")))
+               .agg(exact_mean("r").alias("monthly_return"), F.count(F.lit(1)).alias("tickers")))
     w = Window.partitionBy("month").orderBy(F.col("monthly_return").desc_nulls_last(),
                                             F.col("sector").asc_nulls_last())
     return sectors.withColumn("rank", F.row_number().over(w)).select(
@@ -250,14 +261,16 @@ def risk_report(panel: DataFrame) -> DataFrame:
     than two returns, or a market that did not move on those dates.
     """
     keys = _keys(panel)
-    market = panel.groupBy("date").agg(F.avg("daily_return").alias("_market"))
+    market = (panel.select("date", exact_percent("daily_return").alias("_return"))
+              .groupBy("date").agg(exact_mean("_return").alias("_market")))
     peak = F.max("close").over(Window.partitionBy(*keys).orderBy("date"))
     fall = F.when(peak > 0, F.round(F.lit(100.0) * (F.lit(1.0) - F.col("close") / peak), 6))
     rows = panel.withColumn("_fall", fall).join(sized_broadcast(market), "date")
     moved = F.when(F.col("daily_return").isNotNull(), F.col("_market"))
     deepest = F.max(F.when(F.col("_fall").isNotNull(), F.struct("_fall", (-F.unix_date("date")).alias("_day"))))
     found = rows.groupBy(*keys).agg(
-        F.try_divide(F.covar_pop("daily_return", moved), F.var_pop(moved)).alias("beta"), deepest.alias("_deepest"))
+        F.when(F.min(moved) < F.max(moved), F.covar_pop("daily_return", moved) / F.var_pop(moved)).alias("beta"),
+        deepest.alias("_deepest"))
     return found.select("ticker", "beta", F.col("_deepest._fall").alias("max_drawdown"),
                         F.date_from_unix_date(-F.col("_deepest._day")).alias("trough_date"))
 

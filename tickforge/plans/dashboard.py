@@ -334,10 +334,10 @@ FROM monthly QUALIFY row_number() OVER (PARTITION BY month ORDER BY monthly_retu
     "sector_rotation": "WITH " + PANEL_CTE + """,
 per_ticker AS (
   SELECT strftime(date, '%Y-%m') AS month, ticker, any_value(sector) AS sector,
-         coalesce(sum(daily_return), 0) AS r
+         coalesce(sum(CAST(daily_return AS DECIMAL(16,4))), 0) AS r
   FROM panel GROUP BY 1, 2),
 sectors AS (
-  SELECT month, sector, avg(r) AS monthly_return, count(*) AS tickers FROM per_ticker GROUP BY 1, 2)
+  SELECT month, sector, CAST(sum(r) AS DOUBLE) / count(*) AS monthly_return, count(*) AS tickers FROM per_ticker GROUP BY 1, 2)
 SELECT month,
        CAST(row_number() OVER (PARTITION BY month ORDER BY monthly_return DESC NULLS LAST,
                                sector ASC NULLS LAST) AS INTEGER) AS rank,
