@@ -4,12 +4,13 @@ import os
 
 import pytest
 
-from tickforge.plans import bars, dashboard, store
+from tickforge.plans import bars, dashboard, store, trends
 from tests.compare import assert_same_rows, duck
 
 CASES = [(bars, name) for name in sorted(bars.REFERENCE_SQL)] + [
     (dashboard, name) for name in sorted(dashboard.REFERENCE_SQL)] + [
-    (store, name) for name in sorted(store.REFERENCE_SQL)]
+    (store, name) for name in sorted(store.REFERENCE_SQL)] + [
+    (trends, name) for name in sorted(trends.REFERENCE_SQL)]
 
 # The reference statements state these jobs for a chosen range or moment.
 RANGE = {"start": "2025-01-01", "end": "2025-12-31"}

@@ -4,7 +4,8 @@
 
 ``JOB`` is the name of a job function in ``tickforge.plans`` (for example ``top_volatile``,
 ``bar_load`` or ``market_report``); ``TABLES_DIR`` holds the input tables as Parquet; the result
-is written to ``OUTPUT``, which must not exist yet.  ``--set`` passes the job's other parameters, such as
+is written to ``OUTPUT``, which must not exist yet.  ``folder_load`` takes the folder of YAML files instead, and the
+listing as ``--set listing_csv=...``.  ``--set`` passes the job's other parameters, such as
 ``--set start=2025-01-01`` or ``--set store_dir=/shared/store``; ``--shuffle-partitions`` fits large inputs.
 """
 
@@ -13,20 +14,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from tickforge.plans import bars, dashboard, deliveries, exchange, loads, store
+from tickforge.plans import bars, dashboard, deliveries, exchange, intraday, loads, store, trends
 from tickforge.session import build_session
 
-MODULES = (bars, dashboard, deliveries, exchange, loads, store)
+MODULES = (bars, dashboard, deliveries, exchange, intraday, loads, store, trends)
 
 
 def available_jobs() -> dict:
-    """Public job functions of the plan modules: callables taking (spark, tables_dir, ...)."""
+    """Public job functions of the plan modules: callables taking (spark, input folder, ...)."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if (fn.__module__ == module.__name__ and not name.startswith("_")
-                    and params[:2] == ["spark", "tables_dir"]):
+                    and params[:1] == ["spark"] and params[1:2] in (["tables_dir"], ["bars_dir"])):
                 found[name] = fn
     return found
 

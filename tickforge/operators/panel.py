@@ -152,6 +152,27 @@ def monthly_performers(monthly: DataFrame, n: int = 5) -> DataFrame:
             .unionByName(side("losers", F.col("monthly_return").asc_nulls_last())))
 
 
+def momentum_backtest(monthly: DataFrame, n: int = 5) -> DataFrame:
+    """How the gainers and losers of each month did in the next month with rows, beside the whole market.
+
+    Plain means of monthly returns, and their running sums over the months.  Only the performers, ``n`` a side and month,
+    are joined to the monthly table; the month-by-month steps work on one row per month.
+    """
+    monthly = materialize(monthly)
+    market = monthly.groupBy("month").agg(F.avg("monthly_return").alias("market_return"))
+    months = market.select(F.lag("month").over(Window.orderBy("month")).alias("before"), "month", "market_return")
+    picked = monthly_performers(monthly, n).select(F.col("month").alias("before"), "side", "ticker")
+    followed = (picked.join(F.broadcast(months.select("before", "month")), "before")
+                .join(monthly, ["month", "ticker"]).groupBy("month")
+                .agg(*[F.avg(F.when(F.col("side") == side, F.col("monthly_return"))).alias(f"{side}_return")
+                       for side in ("gainers", "losers")]))
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    kinds = ("gainers", "losers", "market")
+    return months.where("before IS NOT NULL").join(followed, "month", "left").select(
+        "month", *[f"{k}_return" for k in kinds],
+        *[F.coalesce(F.sum(f"{k}_return").over(so_far), F.lit(0.0)).alias(f"{k}_total") for k in kinds])
+
+
 def sector_rotation(panel: DataFrame) -> DataFrame:
     """Each month's sectors ranked by equal-weighted monthly return.
 

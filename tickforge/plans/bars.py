@@ -12,6 +12,7 @@ from tickforge.operators import indicators as I
 from tickforge.operators import listings as L
 from tickforge.operators import validation as V
 from tickforge.operators.panel import top_n
+from tickforge.operators.vintages import returns_as_known
 from tickforge.plans import inputs
 from tickforge.session import fresh_dir, materialize
 from tickforge.sources.csv_io import export_csv
@@ -82,6 +83,11 @@ def calendar_table(spark: SparkSession, tables_dir: str, export_dir: str | None
     return table
 
 
+def panel_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each ticker's total return as a report at the end of any past month would have shown it."""
+    return returns_as_known(inputs.records(spark, tables_dir), materialize(inputs.sectors(spark, tables_dir)))
+
+
 def missing_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs of market days on which a traded ticker has no bar, so that they can be requested again."""
     return C.missing_bars(materialize(clean_bars(spark, tables_dir).select("ticker", "date")))
@@ -262,8 +268,27 @@ vol AS (
 SELECT CAST(row_number() OVER (ORDER BY round(volatility, 6) DESC NULLS LAST, ticker) AS INTEGER) AS rank,
        ticker, volatility
 FROM vol QUALIFY rank <= 10"""
+PANEL_AS_KNOWN_SQL = "WITH " + BAR_METRICS_CTE + """,
+months AS (SELECT DISTINCT strftime(file_modified, '%Y-%m') AS month FROM bar_records),
+known AS (
+  SELECT m.month, u.t AS ticker, u.d AS date, arg_max(u.close, (u.file_modified, u.source_file, u.record_index)) AS close
+  FROM months m JOIN usable u ON strftime(u.file_modified, '%Y-%m') <= m.month
+  WHERE u.t IN (SELECT ticker FROM sector_map) GROUP BY 1, 2, 3
+),
+known_prev AS (
+  SELECT *, lag(close) OVER (PARTITION BY month, ticker ORDER BY date) AS prev_close FROM known
+),
+known_totals AS (
+  SELECT month, ticker, count(*) AS bars, max(date) AS last_date,
+         sum(CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END) AS known_return
+  FROM known_prev GROUP BY 1, 2
+)
+SELECT k.month, k.ticker, k.bars, k.last_date, k.known_return,
+       (SELECT sum(b.daily_return) FROM bar_metrics b WHERE b.ticker = k.ticker AND b.date <= k.last_date) AS final_return
+FROM known_totals k"""
 
 REFERENCE_SQL = {
+    "panel_as_known": PANEL_AS_KNOWN_SQL,
     "sector_map": SECTOR_MAP_SQL,
     "sector_map_conflicts": SECTOR_MAP_CONFLICTS_SQL,
     "clean_bars": CLEAN_BARS_SQL,

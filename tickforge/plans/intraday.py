@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.dates import parse_bar_time
 from tickforge.functions.numeric import to_price
-from tickforge.operators import long_history
+from tickforge.operators import ewma, long_history
 from tickforge.operators import validation as V
 from tickforge.plans import inputs
 from tickforge.plans.bars import clean_bars
@@ -34,6 +34,11 @@ def intraday_bars(spark: SparkSession, tables_dir: str, quarantine_dir: str | No
     return long_history.bar_metrics(clean_minutes(spark, tables_dir))
 
 
+def ewma_volatility(spark: SparkSession, tables_dir: str, decay: float = 0.94) -> DataFrame:
+    """Volatility of each ticker after every minute bar, recent returns weighing most."""
+    return ewma.ewma_volatility(clean_minutes(spark, tables_dir), decay)
+
+
 def intraday_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Minute bars rolled up to days, beside the daily feed's close: 'missing', 'equal' or 'differs'
     (compared as stored, with 2 decimals)."""

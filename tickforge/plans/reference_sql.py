@@ -8,8 +8,8 @@ from __future__ import annotations
 
 
 def load_all() -> dict[str, str]:
-    from tickforge.plans import bars, dashboard, store
+    from tickforge.plans import bars, dashboard, store, trends
     found: dict[str, str] = {}
-    for module in (bars, dashboard, store):
+    for module in (bars, dashboard, store, trends):
         found.update(getattr(module, "REFERENCE_SQL", {}))
     return found

@@ -72,3 +72,10 @@ def materialize(df: DataFrame) -> DataFrame:
     recomputing its whole lineage."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a large intermediate result as Parquet to a new folder in the shared folder and read it back."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
