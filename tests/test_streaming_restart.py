@@ -6,6 +6,7 @@ import os
 from tickforge.session import fresh_dir
 from tickforge.streaming import bar_state as S
 from tickforge.streaming import file_ingest as FI
+from tickforge.streaming import minute_rollup, silence
 
 SECTORS_SCHEMA = "ticker string, company string, sector string"
 RECORDS_SCHEMA = ("source_file string, file_modified timestamp_ntz, record_index int, "
@@ -70,3 +71,50 @@ def test_bar_stream_late_records_never_override(spark):
     assert metrics[0][1] is None and abs(metrics[1][1] - (13.0 / 12.0 - 1)) < 1e-12
     quarantined = state.quarantine().select("rule").collect()
     assert [r.rule for r in quarantined] == ["bad_date"]
+
+
+def test_silence_watch_resumes(spark):
+    """Made-up arrivals: A falls silent and returns, B stays silent, C is seen exactly 45 days before the end."""
+    run = fresh_dir(spark, "silence-restart-test")
+    landing, out, ck = (os.path.join(run, p) for p in ("landing", "out", "ck"))
+    day = lambda n: dt.datetime(2026, 1, 1) + dt.timedelta(days=n)
+    batches = [[("a ", day(0)), ("B", day(1)), ("A", day(1)), ("A", day(1))],
+               [("C", day(40)), (None, day(47))],                   # only the record without a ticker tells that time has passed
+               [("A", day(60)), (" ", day(85))]]
+    found = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, "ticker string, file_modified timestamp_ntz").coalesce(1).write.parquet(os.path.join(landing, f"b{n}"))
+        for _ in range(2):                                         # the second run finds nothing new
+            stream = spark.readStream.schema("ticker string, file_modified timestamp_ntz").option("recursiveFileLookup", "true").parquet(landing)
+            silence.start_silence_watch(stream, out, ck).awaitTermination()
+        found.append(sorted((tuple(r) for r in silence.silences(spark, out).collect()), key=str))
+    assert found == [[], [("A", day(1), None), ("B", day(1), None)], [("A", day(1), day(60)), ("B", day(1), None)]]
+    alerts = spark.read.parquet(os.path.join(out, "alerts")).where("resumed_at IS NULL")
+    assert sorted(r.ticker for r in alerts.collect()) == ["A", "B"]
+
+
+def test_minute_rollup_resumes(spark):
+    """Made-up minutes: a restatement in time wins, one that comes two days late is kept apart."""
+    run = fresh_dir(spark, "minute-restart-test")
+    landing, out, ck = (os.path.join(run, p) for p in ("landing", "out", "ck"))
+    sectors = spark.createDataFrame([("AAA", "A Co", "TECH")], SECTORS_SCHEMA)
+    hour = dt.datetime(2026, 3, 2, 10)
+    end = hour + dt.timedelta(hours=1)
+
+    def row(file, landed, minute, close, ticker="AAA", volume=5):
+        return (file, landed, minute, ticker, f"2026-03-02 10:{minute:02}:00", close, close, close, close, volume, None, None)
+
+    landed = end + dt.timedelta(days=2)
+    batches = [[row("a", end, 1, 10.0), row("a", end, 2, 12.0), row("a", end, 2, 12.0), row("a", end, 3, 1.0, "ZZZ")],
+               [row("b", landed - dt.timedelta(seconds=1), 1, 11.0)],
+               [row("c", landed, 2, 99.0), row("c", landed, 2, 99.0)]]
+    found = []
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(landing, f"b{n}"))
+        for _ in range(2):
+            stream = spark.readStream.schema(RECORDS_SCHEMA).option("recursiveFileLookup", "true").parquet(landing)
+            for query in minute_rollup.start_minute_rollup(stream, sectors, out, ck):
+                query.awaitTermination()
+        found += [tuple(r) for r in minute_rollup.hourly_bars(spark, out).collect()]
+    assert found == [("AAA", hour, 10.0, 12.0, 10.0, 12.0, 10, 2, 0), ("AAA", hour, 11.0, 12.0, 11.0, 12.0, 10, 2, 0),
+                     ("AAA", hour, 11.0, 12.0, 11.0, 12.0, 10, 2, 1)]

@@ -49,3 +49,15 @@ def weekday_monday0(d: Column) -> Column:
 def format_date(d: Column) -> Column:
     """ISO date text, ``yyyy-MM-dd``."""
     return F.date_format(d, "yyyy-MM-dd")
+
+
+def as_instant(time: Column) -> Column:
+    """A time without zone as a timestamp, read as UTC whatever the session's zone (event times need timestamps)."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", start, time))
+
+
+def from_instant(instant: Column) -> Column:
+    """The inverse of ``as_instant``."""
+    start = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), start)

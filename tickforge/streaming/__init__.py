@@ -9,3 +9,13 @@ still replace it, so current bars live in Parquet tables partitioned by a hash b
 ticker rather than in the streaming state store, and each micro-batch rewrites only the buckets
 it touches.
 """
+
+from __future__ import annotations
+
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+
+def started(writer: DataStreamWriter, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a query that ends with what is available, or one that goes on."""
+    trigger = {"availableNow": True} if available_now else {"processingTime": processing_time or "1 minute"}
+    return writer.trigger(**trigger).start()
