@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import containment, grammar_shards, language, nearest, ngram_join, packing, page_text, stratified, suffix_tree
+from tickforge.llm import containment, grammar_shards, language, nearest, ngram_join, packing, page_text, search, stratified, suffix_tree
 from tickforge.llm.tokens import read_tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -43,6 +43,11 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return containment.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
 
 
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item."""
+    return search.ranked_search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
 def mixed_shards(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
     """Deal all documents to shards of equal row counts and equal source mixture."""
     dealt = stratified.stratified_shards(table(spark, tables_dir, "documents"), shards)
