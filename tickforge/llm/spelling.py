@@ -8,12 +8,17 @@ the same place.  Only words that do are compared, within the join, so candidate
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from itertools import accumulate
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.llm.work import staged
 
 WORD = r"[A-Za-zÀ-ÿ]+"
+BEGIN, END = "\x02", "\x03"                     # mark a word's ends within its grams
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -28,47 +33,65 @@ def frequent_words(found: DataFrame, length: int = 5, least: int = 3) -> DataFra
     return found.where(F.length("word") >= length).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least)
 
 
-def grams(counts: DataFrame, longest: int, common: int) -> DataFrame:
-    """The grams of each word that its variants must share: ``word``, ``size``, ``at``, ``gram``.
-
-    A word has one gram for each place: the shortest one that at most ``common`` words share, of 2 to ``longest`` characters.
-    Both ends are marked, which gives a word one gram more than it has characters.  Of these, as many as one edit
-    can change, and one more, are kept, the rarest ones first.
-    """
-    marked = F.concat(F.lit("\x02"), "word", F.lit("\x03"))
-    places = counts.select("word", F.length("word").alias("size"), marked.alias("text"), F.explode(F.sequence(F.lit(0), F.length("word"))).alias("at"))
-    pieces = (places.select("word", "size", "text", "at", F.explode(F.sequence(F.lit(1), F.lit(longest - 1))).alias("length"))
-              .where("length = 1 OR at + length <= size + 2").withColumn("gram", F.expr("substring(text, at + 1, length)")))
-    # Single characters stand for places without a longer frequent gram.
-    frequent = (pieces.where("length > 1").groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > common).select("gram", F.lit(True).alias("frequent")))
-    chosen = (pieces.join(frequent, "gram", "left").where("length = 1 OR frequent").groupBy("word", "size", "text", "at")
-              .agg(F.least(F.max("length") + 1, F.col("size") + 2 - F.col("at")).alias("length")))
-    chosen = staged(chosen.withColumn("gram", F.expr("substring(text, at + 1, length)")).drop("text"), "word-grams")
-    reach = F.collect_list(F.struct("at", "length")).alias("reach")
-    edited = F.array_max(F.transform(F.sequence(F.lit(1), F.col("size") + 1), lambda i: F.size(
-        F.filter("reach", lambda g: (g["at"] <= i) & (i < g["at"] + g["length"])))))
-    changed = chosen.groupBy("word", "size").agg(reach).select("word", edited.alias("changed"))
-    lists = chosen.groupBy("gram").agg(F.count("*").alias("listed"))
-    rarest = F.row_number().over(Window.partitionBy("word").orderBy("listed", "gram", "at"))
-    return (chosen.join(lists, "gram").join(changed, "word").withColumn("rank", rarest)
-            .where(F.col("rank") <= F.col("changed") + 1).select("word", "size", "at", "gram"))
+def frequent_grams(counts: DataFrame, longest: int, common: int, most: int = 1_000_000) -> dict[str, int]:
+    """Grams of 2 to ``longest`` characters that more than ``common`` words share, with their numbers.
+
+    The dictionary is sent to the tasks.  Should it exceed ``most`` grams, the least frequent ones go: lists then
+    get longer, but no pair is lost."""
+    marked = F.concat(F.lit(BEGIN), "word", F.lit(END)).alias("text")
+    places = counts.select(marked, F.explode(F.sequence(F.lit(1), F.length("word") + 1)).alias("at"))
+    pieces = places.select(F.explode(F.array(*[F.when(F.length("text") - F.col("at") >= n - 1, F.substring("text", F.col("at"), F.lit(n)))
+                                               for n in range(2, longest + 1)])).alias("gram"))
+    found = staged(pieces.where("gram IS NOT NULL").groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > common), "frequent-grams")
+    while found.where(F.col("n") > common).count() > most:
+        common *= 2
+    return {r["gram"]: r["n"] for r in found.where(F.col("n") > common).toLocalIterator()}
+
+
+def rare_grams(word: str, frequent: dict[str, int], longest: int) -> list[tuple[str, int]]:
+    """The grams of ``word``, with their places, of which every near word shares one.
+
+    At each place begins one gram, extended while it is frequent.  An edit changes only grams that reach it; of all
+    grams, as many as one edit can change, and one more, are returned, the least frequent first."""
+    text, found = BEGIN + word + END, []
+    reached = [0] * (len(text) + 1)                 # grams that begin, less those that have ended, by place
+    for at in range(len(word) + 1):
+        end = at + 2
+        while end < len(text) and end - at < longest and text[at:end] in frequent:
+            end += 1
+        found.append((text[at:end], at))
+        reached[at] += 1
+        reached[end] -= 1
+    changed = max(list(accumulate(reached))[1:])
+    found.sort(key=lambda g: (frequent.get(g[0], 0), g))
+    return found[:changed + 1]
 
 
 def near_words(counts: DataFrame, shortest: int = 5, common: int = 50) -> DataFrame:
-    """Pairs of words (``word``, ``near``) that differ by one inserted, deleted or replaced character, both ways round.
+    """Pairs of words that differ by one inserted, deleted or replaced character, both ways round: ``word``, ``near`` and
+    ``near_n``, how often the other one occurs.  Pairs may repeat.
 
     Words have at least ``shortest`` characters; grams are no longer than that, so some always survive an edit.
     """
-    index = staged(grams(counts, shortest, common), "rare-grams")
+    sent = counts.sparkSession.sparkContext.broadcast(frequent_grams(counts, shortest, common))
+
+    def list_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams = [rare_grams(word, sent.value, shortest) for word in batch.column("word").to_pylist()]
+            owner = pa.array([i for i, own in enumerate(grams) for _ in own], pa.int32())
+            gram, at = zip(*(g for own in grams for g in own)) if len(grams) else ((), ())
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).take(owner) for c in ("word", "n")), pa.array(gram, pa.string()), pa.array(at, pa.int32())],
+                                             ["word", "n", "gram", "at"])
+
+    listed = staged(counts.select("word", "n").mapInArrow(list_grams, "word string, n long, gram string, at int"), "rare-grams")
+    key = lambda longer, moved: F.xxhash64("gram", F.length("word") + longer, F.col("at") + moved)
     # The other word has the same length, or one character more before or after the shared gram.
-    tries = F.array(*[F.struct((F.col("size") + more).alias("size"), (F.col("at") + moved).alias("at")) for more, moved in ((0, 0), (1, 0), (1, 1))])
-    asked = index.select(F.col("word").alias("one"), "gram", F.length("word").alias("own"), F.inline(tries))
-    other = index.withColumnRenamed("word", "other")
-    near = (F.col("own") < F.col("size")) | (F.col("one") < F.col("other"))
-    pairs = (asked.join(other, ["gram", "size", "at"]).where(near & (F.levenshtein("one", "other", 1) == 1))
-             .select("one", "other").distinct())
-    return pairs.select(F.explode(F.array(F.struct(F.col("one").alias("word"), F.col("other").alias("near")),
-                                          F.struct(F.col("other").alias("word"), F.col("one").alias("near")))).alias("p")).select("p.*")
+    asked = listed.select(F.col("word").alias("one"), F.col("n").alias("one_n"), F.explode(F.array(key(0, 0), key(1, 0), key(1, 1))).alias("key"))
+    other = listed.select(F.col("word").alias("other"), F.col("n").alias("other_n"), key(0, 0).alias("key"))
+    once = (F.length("one") < F.length("other")) | (F.col("one") < F.col("other"))
+    pairs = asked.join(other, "key").where(once & (F.levenshtein("one", "other", 1) == 1))
+    both = F.array(*[F.struct(F.col(a).alias("word"), F.col(b).alias("near"), F.col(f"{b}_n").alias("near_n")) for a, b in (("one", "other"), ("other", "one"))])
+    return pairs.select(F.inline(both))
 
 
 def spelling_variants(counts: DataFrame, shortest: int = 5, common: int = 50, ratio: int = 2) -> DataFrame:
@@ -79,7 +102,8 @@ def spelling_variants(counts: DataFrame, shortest: int = 5, common: int = 50, ra
     ``form_n``.  Words of fewer than ``shortest`` characters and NULL words take no part; an empty table gives no rows.
     """
     counts = staged(counts.where(F.length("word") >= shortest).select("word", "n"), "word-counts")
-    near = near_words(counts, shortest, common).join(counts.select(F.col("word").alias("near"), F.col("n").alias("near_n")), "near")
+    # One exchange by word serves both steps: dropping repeated pairs, and the choice among a word's near words.
+    near = near_words(counts, shortest, common).repartition("word").groupBy("word", "near").agg(F.first("near_n").alias("near_n"))
     best = near.groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("n"), "near")).alias("best"))
     usual = -F.col("best.n") >= F.col("n") * ratio
     linked = staged(counts.join(best, "word", "left").select(
