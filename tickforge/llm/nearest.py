@@ -8,6 +8,8 @@ Equal vectors count as one throughout.
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,9 +17,11 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickforge.llm.work import salted_join, staged
+from tickforge.llm.work import read_file, salted_join, staged, write_file
+from tickforge.session import fresh_dir
 
-BLOCK = 4096                                    # vectors or queries on one side of a comparison
+BLOCK = 4096                                    # vectors in a stored block of the index
+QUERIES = 500                                   # about as many queries are answered by one task
 
 
 def neighbour_graph(vectors: np.ndarray, k: int) -> np.ndarray:
@@ -107,15 +111,40 @@ def softmax(values: np.ndarray) -> np.ndarray:
     return values / values.sum(axis=1, keepdims=True)
 
 
-def visits(router: Router, sample: np.ndarray, k: int, recall: float) -> int:
-    """The fewest parts per query that hold this share of neighbours within the sample."""
-    chances = router.chances(sample)
-    home = chances.argmax(1)
-    rank = np.argsort(np.argsort(-chances, axis=1), axis=1)
-    depth = np.sort(rank[np.arange(len(sample))[:, None], home[neighbour_graph(sample, k)]].ravel())
+def visits(router: Router, asks: np.ndarray, sample: np.ndarray, k: int, recall: float) -> int:
+    """The fewest parts per query that hold this share of the neighbours that ``asks`` have in ``sample``.
+
+    ``asks`` took no part in the router's training, so the number also holds for unseen vectors."""
+    k = min(k, len(sample))
+    near = np.argpartition(-(asks @ sample.T), k - 1, axis=1)[:, :k]
+    rank = np.argsort(np.argsort(-router.chances(asks), axis=1), axis=1)
+    depth = np.sort(rank[np.arange(len(asks))[:, None], router.chances(sample).argmax(1)[near]].ravel())
     return int(depth[min(len(depth) - 1, int(np.ceil(recall * len(depth))))]) + 1
 
 
+@dataclass
+class BestFound:
+    """The best vectors found so far for each of some queries, equal scores by id."""
+
+    keep: int
+    scores: list[list[float]]
+    ids: list[list[int]]
+
+    def add(self, queries: np.ndarray, asks: np.ndarray, table: np.ndarray, ids: list[list[int]]) -> None:
+        """Compare ``asks``, the vectors of ``queries``, with a block of the index."""
+        for begin in range(0, len(queries), 512):
+            own = queries[begin:begin + 512]
+            rough = asks[begin:begin + 512] @ table.T
+            bound = np.partition(rough, -min(self.keep, len(table)), axis=1)[:, -min(self.keep, len(table))]
+            for query, ask, row, low in zip(own.tolist(), asks[begin:begin + 512], rough, bound):
+                known = self.scores[query]
+                low = max(low, known[-1]) if len(known) == self.keep else low
+                near = np.flatnonzero(row >= low - 1e-9 * max(1.0, abs(low)))
+                exact = (table[near] * ask).sum(axis=1).tolist()
+                found = sorted([*zip([-s for s in known], self.ids[query]), *((-s, i) for s, n in zip(exact, near) for i in ids[n])])[:self.keep]
+                self.scores[query], self.ids[query] = [-s for s, _ in found], [i for _, i in found]
+
+
 def nearest(vectors: DataFrame, queries: str, k: int = 20, recall: float = 0.95, sample_size: int = 4000,
             part_size: int = 2500, most_parts: int = 256) -> DataFrame:
     """The ``k`` vectors with the largest inner product for each query row of ``vectors``.
@@ -144,10 +173,13 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, recall: float = 0.95,
         .join(asked.select("key").distinct().withColumn("asked", F.lit(True)), "key", "left"), "distinct-vectors")
     total = index.count()
     parts = int(min(most_parts, max(1, round(total / part_size))))
-    sample = np.array([r["vector"] for r in index.orderBy("key").limit(sample_size).select("vector").collect()])
+    # Keys are hashes, so a range of them is a random sample; about sample_size vectors reach the driver.
+    drawn = index.where(F.pmod(F.xxhash64("key"), F.lit(total)) < sample_size)
+    sample = np.array([r["vector"] for r in sorted(drawn.select("key", "vector").collect())])
     if parts > 1:
-        router = Router.fit(sample, balanced_parts(neighbour_graph(sample, 10), parts), parts)
-        several = visits(router, sample, k, recall)
+        asks, seen = sample[::4], np.delete(sample, np.s_[::4], axis=0)
+        router = Router.fit(seen, balanced_parts(neighbour_graph(seen, 10), parts), parts)
+        several = visits(router, asks, seen, k, recall)
     else:
         router, several = Router(np.zeros((length["n"] + 1, 1)), np.zeros((2, 1))), 1
 
@@ -161,41 +193,37 @@ def nearest(vectors: DataFrame, queries: str, k: int = 20, recall: float = 0.95,
         route, "key long, vector array<double>, ids array<long>, asked boolean, part int, route array<int>"), "routed")
     sizes = {r["part"]: r["n"] for r in routed.groupBy("part").agg(F.count("*").alias("n")).collect()}
     blocks = F.create_map(*[F.lit(x) for p in range(parts) for x in (p, max(1, -(-sizes.get(p, 0) // BLOCK)))])
-    held = F.create_map(*[F.lit(x) for p in range(parts) for x in (p, sizes.get(p, 0))])
-    # A query goes on beyond its usual number of parts until they hold enough vectors.
-    before = F.expr("transform(route, (p, i) -> slice(route, 1, i))")
-    enough = F.transform(before, lambda seen: F.aggregate(seen, F.lit(0).cast("long"), lambda n, p: n + F.element_at(held, p)))
-    goes = F.filter(F.arrays_zip(F.col("route").alias("p"), enough.alias("n"), F.sequence(F.lit(0), F.lit(parts - 1)).alias("i")),
-                    lambda x: (x["i"] < several) | (x["n"] < k + 1))
-    # Both sides of a large part are cut into blocks, and every pair of blocks is one comparison.
-    query_blocks = max(1, -(-total // (20 * BLOCK)))
-    filed = routed.select("vector", "ids", "part", F.pmod("key", F.element_at(blocks, F.col("part"))).alias("block"),
-                          F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("turn"))
-    sent = (routed.where("asked").select("key", "vector", F.explode(goes).alias("go"))
-            .select("key", "vector", F.col("go.p").alias("part"), F.pmod(F.shiftright("key", 8), F.lit(query_blocks)).cast("int").alias("turn"))
-            .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), (F.element_at(blocks, F.col("part")) - 1).cast("long")))))
-
-    def search(own: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        if len(own) and len(wanted):
-            table, ids = np.stack(own["vector"].to_numpy()), own["ids"].to_numpy()
-            for begin in range(0, len(wanted), 512):
-                part = wanted.iloc[begin:begin + 512]
-                asks = np.stack(part["vector"].to_numpy())
-                rough = asks @ table.T
-                bound = np.partition(rough, -min(k + 1, len(table)), axis=1)[:, -min(k + 1, len(table))]
-                for key, ask, row, low in zip(part["key"], asks, rough, bound):
-                    near = np.flatnonzero(row >= low - 1e-9 * max(1.0, abs(low)))
-                    exact = (table[near] * ask).sum(axis=1)
-                    best = sorted((-s, i) for s, n in zip(exact, near) for i in ids[n])[:k + 1]
-                    found += [(key, i, -s) for s, i in best]
-        return pd.DataFrame(found, columns=["key", "vec_id", "score"])
-
-    keys = ["part", "block", "turn"]
-    near = filed.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInPandas(search, "key long, vec_id long, score double")
-    best = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "vec_id"))
-    lists = near.withColumn("_n", best).where(F.col("_n") <= k + 1).groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("_n", "vec_id", "score"))).alias("found"))
+    folder = fresh_dir(spark, "index-blocks")
+
+    def write_block(rows: pd.DataFrame) -> pd.DataFrame:
+        data = pickle.dumps((np.stack(rows["vector"].to_numpy()), [i.tolist() for i in rows["ids"]]))
+        return pd.DataFrame({"part": rows["part"].iloc[:1], "file": write_file(folder, ".block", data)})
+
+    # Every vector is stored once, in blocks; one short row per block tells where.
+    written = staged(routed.select("vector", "ids", "part", F.pmod("key", F.element_at(blocks, F.col("part"))).alias("block"))
+                     .groupBy("part", "block").applyInPandas(write_block, "part int, file string"), "index-files")
+    files = {}
+    for row in written.collect():
+        files.setdefault(row["part"], []).append(row["file"])
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Go through the parts one after the other, for all queries of a batch that want them."""
+        for batch in batches:
+            asks, route = np.stack(batch["vector"].to_numpy()), np.stack(batch["route"].to_numpy())
+            held = np.cumsum(np.array([sizes.get(p, 0) for p in range(parts)])[route], axis=1)
+            # A query goes on beyond its usual number of parts until they hold enough vectors.
+            goes = (np.arange(parts) < several) | (np.hstack([np.zeros((len(route), 1)), held[:, :-1]]) < k + 1)
+            best = BestFound(k + 1, [[] for _ in asks], [[] for _ in asks])
+            for part in np.unique(route[goes]).tolist():
+                queries = np.flatnonzero((goes & (route == part)).any(axis=1))
+                for file in files.get(part, []):
+                    best.add(queries, asks[queries], *pickle.loads(read_file(file)))
+            yield pd.DataFrame({"key": batch["key"], "ids": best.ids, "scores": best.scores})
+
+    queries = routed.where("asked").select("key", "vector", "route")
+    lists = (queries.repartition(max(1, -(-queries.count() // QUERIES)), "key")
+             .mapInPandas(search, "key long, ids array<long>, scores array<double>")
+             .select("key", F.arrays_zip(F.col("ids").alias("vec_id"), F.col("scores").alias("score")).alias("found")))
     answers = salted_join(asked, lists, ["key"], "inner", spread=F.xxhash64("query_id"))
     own = F.slice(F.filter("found", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
     return (answers.select("query_id", F.posexplode(own).alias("at", "one"))
