@@ -142,18 +142,20 @@ def train(docs: DataFrame, per_language: int = 400) -> LanguageModel | None:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for begin, end in portions(texts):
-                rows = [row.tobytes() for row in features(texts[begin:end])]
+                starts = pa.array(np.arange(end - begin + 1) * FEATURES, pa.int32())
+                rows = pa.ListArray.from_arrays(starts, pa.array(features(texts[begin:end]).ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch.column(c).slice(begin, end - begin) for c in ("lang", "_n")), pa.array(rows, pa.binary())],
-                    ["lang", "_n", "shares"])
+                    [*(batch.column(c).slice(begin, end - begin) for c in ("lang", "_n")), rows], ["lang", "_n", "shares"])
 
-    rows = sample.select("lang", "_n", "text").mapInArrow(extract, "lang string, _n int, shares binary").collect()
-    if not rows:
+    rows = sample.select("lang", "_n", "text").mapInArrow(extract, "lang string, _n int, shares array<float>").toArrow()
+    if not len(rows):
         return None
-    shares = np.stack([np.frombuffer(r["shares"], np.float32) for r in rows])
-    sizes = Counter(r["lang"] for r in rows)
-    fitted = np.array([r["_n"] <= min(per_language, math.ceil(0.8 * sizes[r["lang"]])) for r in rows])
-    model = LanguageModel.fit(shares[fitted], [r["lang"] for r, f in zip(rows, fitted) if f])
+    # Arrow's own memory is read in place, so the driver holds the sample once.
+    shares = rows["shares"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
+    languages = rows["lang"].to_pylist()
+    sizes = Counter(languages)
+    fitted = np.array([n <= min(per_language, math.ceil(0.8 * sizes[lang])) for n, lang in zip(rows["_n"].to_pylist(), languages)])
+    model = LanguageModel.fit(shares[fitted], [lang for lang, f in zip(languages, fitted) if f])
     if not fitted.all():
         model.most_doubt = MARGIN * float(model.doubt(shares[~fitted]).max())
     return model
