@@ -86,7 +86,8 @@ class TextEncoder:
 
     def __init__(self, tokenizer_json: str, end_id: int, max_chunks: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
+        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = regex.compile("|".join(special) or r"(?!)").search
         self.end_id = end_id
         self.max_chunks = max_chunks
         spec = json.loads(tokenizer_json)
@@ -188,7 +189,8 @@ class TextEncoder:
             self._forget()
         keys, counts = [], []
         for text in texts:
-            own = (text or "").split(" ")
+            # The library gives the text of a special token that token's id, so such a text is encoded whole.
+            own = [text] if text and self.special(text) else (text or "").split(" ")
             own[0] = (own[0],)
             own.append(None)
             keys += own
