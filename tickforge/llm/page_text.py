@@ -281,9 +281,11 @@ class ContentModel:
 
 
 def train(pages: DataFrame, sample_size: int = 300) -> ContentModel:
-    """Fit on composed pages and on at most ``sample_size`` of ``pages`` that mark up an article."""
-    found = (pages.where(F.col("html").contains("<article")).select("html", F.xxhash64("html").alias("turn"))
-             .orderBy("turn").limit(sample_size).select("html").collect())
+    """Fit on composed pages and on about ``sample_size`` different ones of ``pages`` that mark up an article."""
+    usable = pages.where(F.col("html").contains("<article")).select("html", F.xxhash64("html").alias("turn"))
+    # The hash draws the sample within the tasks, so no others reach the driver; copies count once.
+    kinds = max(1, usable.agg(F.approx_count_distinct("turn")).first()[0])
+    found = sorted(usable.where(F.pmod("turn", F.lit(kinds)) < sample_size).dropDuplicates(["turn"]).select("turn", "html").collect())
     marked = [parse(r["html"]) for r in found]
     return ContentModel.fit([*map(parse, composed_pages()), *(p for p in marked if label_articles(p))])
 
