@@ -4,6 +4,7 @@ import os
 
 from tickforge.operators.listings import sector_map
 from tickforge.session import fresh_dir
+from tickforge.sources import jdbc
 from tickforge.sources.csv_io import export_csv, read_listing_csv
 from tickforge.sources.yaml_bars import read_delivery, yaml_ingest_report, yaml_scan
 
@@ -47,3 +48,11 @@ def test_exported_text_reads_back_as_it_was(spark):
     out = os.path.join(fresh_dir(spark, "text-export-test"), "names")
     export_csv(spark.createDataFrame(rows, "COMPANY string, sector string, Symbol string"), out)
     assert sorted(tuple(r) for r in read_listing_csv(spark, out).collect()) == sorted(rows)
+
+
+def test_each_database_gets_its_own_quotes(spark):
+    mysql, other = (jdbc.quoting(spark, f"jdbc:{kind}://db.example/store") for kind in ("mysql", "postgresql"))
+    assert jdbc.table_ddl("daily_prices", mysql).startswith("`stock_id` BIGINT NOT NULL, `date` DATE NOT NULL, `open` DECIMAL(10,2)")
+    assert jdbc.table_ddl("daily_prices", mysql).endswith("PRIMARY KEY (`stock_id`, `date`)")
+    assert '"' not in jdbc.panel_query(mysql) and "`" not in jdbc.panel_query(other)
+    assert jdbc.panel_query(mysql).replace("`", '"') == jdbc.panel_query(other)

@@ -269,10 +269,14 @@ def yearly_ranking_as_of(panel: DataFrame, as_of, n: int = 10) -> DataFrame:
 
 
 def top_performer_series(panel: DataFrame, n: int = 10) -> DataFrame:
-    """Panel rows of the n top performers (a semi-join to a list of n tickers)."""
-    top = top_n(latest_cumulative_return(panel), "total_return", n).select("ticker")
-    return (panel.join(F.broadcast(top), "ticker", "left_semi")
-            .select("ticker", "date", "daily_return", "cumulative_return"))
+    """Panel rows of the n top performers.
+
+    The n keys are found first; as plain values they reach the scans of both facts, which then skip the
+    files of other stocks, instead of a second join of the whole panel."""
+    keys = _keys(panel)
+    totals = panel.groupBy(*keys).agg(latest_non_null("cumulative_return").alias("total_return"))
+    top = [r[0] for r in top_n(totals, "total_return", n).select(keys[0]).collect()]
+    return panel.where(F.col(keys[0]).isin(top)).select("ticker", "date", "daily_return", "cumulative_return")
 
 
 def risk_report(panel: DataFrame) -> DataFrame:
