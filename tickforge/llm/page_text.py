@@ -117,7 +117,14 @@ def parse(source: str | None) -> Page:
         nonlocal text, linked
         words = " ".join("".join(text).split())
         if words:
-            page.parents.append(stack[-1][1])
+            parent = stack[-1][1]
+            if not parent:                                      # text outside all elements: a paragraph of its own
+                page.parents.append(0)
+                page.evidence.append(["tag:p"])
+                page.texts.append(None)
+                page.labels.append(stack[-1][2])
+                parent = len(page.parents) - 1
+            page.parents.append(parent)
             page.evidence.append(["text", f"length:{min(9, int(math.log2(len(words))))}",
                                   f"links:{min(4, 4 * linked // len(words))}"])
             page.texts.append(words)
@@ -195,7 +202,8 @@ def composed_pages(count: int = 400, seed: int = 5) -> list[str]:
             if rng.random() < 0.12:
                 blocks.append(other())
         tag = rng.choice(["article"] * 3 + ["main", "div", "div", "section"])
-        name = f' class="{rng.choice(MAIN_WORDS)}"' if tag in ("div", "section") or rng.random() < 0.3 else ""
+        named = 0.6 if tag in ("div", "section") else 0.3      # many simple pages mark nothing up
+        name = f' class="{rng.choice(MAIN_WORDS)}"' if rng.random() < named else ""
         return f"<{tag}{name} data-label=1>{''.join(blocks)}</{tag}>"
 
     pages = []
@@ -203,6 +211,11 @@ def composed_pages(count: int = 400, seed: int = 5) -> list[str]:
         parts = [*(other() for _ in range(rng.randint(0, 4))), main(), *(other() for _ in range(rng.randint(0, 4)))]
         inner = "".join(parts)
         pages.append(f"<html data-label=0><body>{f'<div>{inner}</div>' if rng.random() < 0.3 else inner}</body></html>")
+    # Short texts alone on their page, with hardly any markup or none but the label's.
+    for _ in range(count // 10):
+        blocks = "".join(f"<p>{prose(3, 20)}</p>" for _ in range(rng.randint(1, 3)))
+        pages.append(rng.choice([f"<html data-label=1><body><div>{blocks}</div></body></html>", f"<html data-label=1><body>{blocks}</body></html>",
+                                 f"<div data-label=1>{prose(3, 40)}</div>", f"<body data-label=1>{prose(3, 40)}</body>"]))
     return pages
 
 
@@ -280,6 +293,15 @@ class ContentModel:
         return np.split(forest.sum_product(odds, self.edges)[0], forest.begins[1:-1])
 
 
+def main_blocks(page: Page, chances: np.ndarray) -> list[str]:
+    """The page's text blocks that are more likely content than not.  A page without any, such as a few short lines
+    without markup, gives those at least half as likely as its best block, unless that is surely none."""
+    found = [(text, chance) for text, chance in zip(page.texts, chances) if text is not None]
+    best = max((chance for _, chance in found), default=0.0)
+    bar = 0.5 if best > 0.5 or best < 0.05 else best / 2
+    return [text for text, chance in found if chance > bar]
+
+
 def train(pages: DataFrame, sample_size: int = 300) -> ContentModel:
     """Fit on composed pages and on about ``sample_size`` different ones of ``pages`` that mark up an article."""
     usable = pages.where(F.col("html").contains("<article")).select("html", F.xxhash64("html").alias("turn"))
@@ -304,8 +326,7 @@ def extract_text(pages: DataFrame, model: ContentModel) -> DataFrame:
             sources = batch.column("html").to_pylist()
             for begin, end in portions(sources):
                 trees = [parse(s) for s in sources[begin:end]]
-                texts = ["\n\n".join(t for t, c in zip(tree.texts, chance) if t is not None and c > 0.5)
-                         for tree, chance in zip(trees, sent.value.marginals(trees))]
+                texts = ["\n\n".join(main_blocks(*found)) for found in zip(trees, sent.value.marginals(trees))]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("page_id").slice(begin, end - begin), batch.column("url").slice(begin, end - begin),
                      pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
