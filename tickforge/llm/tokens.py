@@ -13,10 +13,12 @@ import json
 import re
 import sys
 import zlib
-from itertools import chain, islice
+from itertools import chain, compress, islice
 from types import ModuleType
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
@@ -84,10 +86,9 @@ class TextEncoder:
     once since the last time are forgotten, and encoded again if they return.
     """
 
-    def __init__(self, tokenizer_json: str, end_id: int, max_chunks: int = 600_000):
+    def __init__(self, tokenizer_json: str, end_id: int, max_chunks: int = 900_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = [regex.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile("|".join(special) or r"(?!)").search
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.end_id = end_id
         self.max_chunks = max_chunks
         spec = json.loads(tokenizer_json)
@@ -131,26 +132,26 @@ class TextEncoder:
         return self.word_ids.starts[codes], self.word_ids.lengths[codes]
 
     def _learn(self):
-        """Encode the keys seen for the first time.  A string stands for itself after a space, a
-        1-tuple for exactly its text, and ``None`` for the end of a text."""
+        """Encode the keys seen for the first time.  A string stands for itself, after a space
+        unless it begins with a line break, a 1-tuple for exactly its text, and ``None`` for the end of a text."""
         known = len(self.chunk_ids.starts)
         if len(self.codes) == known:
             return
         new = list(islice(reversed(self.codes), len(self.codes) - known))[::-1]
-        kind, words, others, rest = np.zeros(len(new), np.uint8), [], [], []
-        inner = np.zeros(len(new), np.uint8)
-        for i, key in enumerate(new):
-            if key.__class__ is str and key.isalpha():
-                words.append(" " + key)
-                continue
+        plain = [key.__class__ is str and key.isalpha() for key in new]
+        words, others, rest = [" " + key for key in compress(new, plain)], [], []
+        kind, inner = np.zeros(len(new), np.uint8), np.zeros(len(new), np.uint8)
+        for i in np.flatnonzero(~np.array(plain)).tolist():
+            key = new[i]
             text = "" if key is None else key if key.__class__ is str else key[0]
             inner[i] = (not text or text[0].isspace()) + 2 * (not text or text[-1].isspace())
-            if key.__class__ is str and not inner[i] and "\0" not in text:
+            line = text[:1] == "\n"
+            whole = " " + text if key.__class__ is str and not line else text
+            if key.__class__ is str and inner[i] <= line and "\0" not in text:
                 kind[i] = 1
-                others.append(text)
+                others.append(whole)
             else:
                 kind[i] = 2
-                whole = " " + text if key.__class__ is str else text
                 rest.append([self.end_id] if key is None else
                             self.tokenizer.encode(whole, add_special_tokens=False).ids)
         values, lengths = [], np.zeros(len(new), np.int64)
@@ -158,11 +159,13 @@ class TextEncoder:
         values.append(gather(self.word_ids.flat, starts, sizes))
         lengths[kind == 0] = sizes
         if others:
-            pieces = SPLIT.findall(" " + " ".join(others))
+            pieces = SPLIT.findall("".join(others))
             starts, sizes = self._word_slices(pieces)
             values.append(gather(self.word_ids.flat, starts, sizes))
-            first = np.flatnonzero(np.fromiter((p[0] == " " for p in pieces), bool, len(pieces)))
-            lengths[kind == 1] = np.add.reduceat(sizes, first)
+            lines = np.fromiter((p[0] == "\n" for p in pieces), bool, len(pieces))
+            lines[1:] &= ~lines[:-1]                           # a run of line breaks may be two pieces
+            spaces = np.fromiter((p[0] == " " for p in pieces), bool, len(pieces))
+            lengths[kind == 1] = np.add.reduceat(sizes, np.flatnonzero(lines | spaces))
         values.append(np.array([x for ids in rest for x in ids], np.uint32))
         lengths[kind == 2] = [len(ids) for ids in rest]
         order = np.argsort(kind, kind="stable")                # the order in which values were added
@@ -171,9 +174,11 @@ class TextEncoder:
         self.chunk_ids.append(np.concatenate(values), starts, lengths)
         self.inner = np.concatenate([self.inner, inner])
 
-    def _codes_of(self, keys: list) -> np.ndarray:
+    def _codes_of(self, keys: list, places: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Numbers of the keys at ``places``, each key being looked up once."""
         codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))
         self._learn()
+        codes = codes[places]
         self.chunk_uses = _counted(self.chunk_uses, codes, len(self.codes))
         return codes
 
@@ -187,27 +192,31 @@ class TextEncoder:
             return np.array([x for i in ids for x in i], np.uint32), offsets
         if len(self.codes) > self.max_chunks:
             self._forget()
-        keys, counts = [], []
-        for text in texts:
-            # The library gives the text of a special token that token's id, so such a text is encoded whole.
-            own = [text] if text and self.special(text) else (text or "").split(" ")
-            own[0] = (own[0],)
-            own.append(None)
-            keys += own
-            counts.append(len(own))
-        codes = self._codes_of(keys)
+        texts = [t or "" for t in texts]
+        # Lines are chunks of their own too: cut before one or two line breaks as before a space.
+        lines = pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " \n")
+        split = pc.split_pattern(pc.replace_substring(lines, " \n \n", " \n\n"), " ")
+        begins = split.offsets.to_numpy()
+        chunks = split.flatten().dictionary_encode()
+        keys, places = chunks.dictionary.to_numpy(zero_copy_only=False).tolist(), chunks.indices.to_numpy().astype(np.int64)
+        first, end = len(keys), len(keys) + len(texts)
+        keys += [(keys[k],) for k in places[begins[:-1]]] + [None]
+        places[begins[:-1]] = np.arange(first, end)
+        codes = self._codes_of(keys, np.insert(places, begins[1:], end))
+        counts = np.diff(begins) + 1
         ends = np.cumsum(counts)
         # A space inside a longer white-space run is no chunk boundary: such texts are cut by rule.
         inner = (self.inner[codes[:-1]] & 2 > 0) & (self.inner[codes[1:]] & 1 > 0)
         inner[ends[:-1] - 1] = False
         inner[ends - 2] = False
-        mixed = np.unique(np.searchsorted(ends, np.flatnonzero(inner), side="right"))
-        if len(mixed):
+        mixed = set(np.searchsorted(ends, np.flatnonzero(inner), side="right").tolist())
+        # The library gives the text of a special token that token's id, so such a text is encoded whole.
+        special = {i for i, text in enumerate(texts) if any(token in text for token in self.special)}
+        if mixed or special:
             parts, at = [], 0
-            for i in mixed:
-                own = self._codes_of([*((c,) for c in self.chunks(texts[i] or "")), None])
-                begin = ends[i] - counts[i]
-                parts += [codes[at:begin], own]
+            for i in sorted(mixed | special):
+                own = self._codes_of([*((c,) for c in ([texts[i]] if i in special else self.chunks(texts[i]))), None])
+                parts += [codes[at:ends[i] - counts[i]], own]
                 at = ends[i]
                 counts[i] = len(own)
             codes = np.concatenate([*parts, codes[at:]])
