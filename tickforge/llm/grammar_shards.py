@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +33,7 @@ MANIFEST = "path string, first_id long, documents long, tokens long, symbols lon
 
 
 def _slots(pairs: np.ndarray) -> np.ndarray:
-    return ((pairs * MIX) >> np.uint64(64 - SLOTS)).astype(np.int64)
+    return ((pairs * MIX) >> np.uint64(64 - SLOTS)).view(np.int64)
 
 
 def compress(ids: np.ndarray, least: int = 8, gain: float = 0.02) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -50,29 +51,33 @@ def compress(ids: np.ndarray, least: int = 8, gain: float = 0.02) -> tuple[np.nd
         pairs = (symbols[:-1] << np.uint64(32)) | symbols[1:]
         slots = _slots(pairs)
         heavy = np.bincount(slots, minlength=1 << SLOTS) >= least
-        kept, counts = np.unique(pairs[heavy[slots]], return_counts=True)
+        places = np.flatnonzero(heavy[slots])
+        pairs, slots = pairs[places], slots[places]
+        kept, counts = np.unique(pairs, return_counts=True)
         kept, counts = kept[counts >= least], counts[counts >= least]
         if not len(kept):
             break
         order = np.argsort(counts, kind="stable")          # the most frequent pair keeps its slot
-        table = np.full(1 << SLOTS, -1, np.int64)
+        table = np.zeros(1 << SLOTS, np.int32)
         table[_slots(kept[order])] = np.arange(len(kept))
         kept = kept[order]
         rank = table[slots]
-        rank[(rank >= 0) & (kept[rank] != pairs)] = -1
-        here = np.flatnonzero(rank >= 0)
+        found = np.flatnonzero(kept[rank] == pairs)
+        here, r = places[found], rank[found]
         # Of overlapping places the higher rank wins; equal ranks alternate from a run's start.
-        r, before, after = rank[here], np.append(-1, rank)[here], np.append(rank, -1)[here + 1]
+        touching = np.diff(here) == 1
+        before, after = np.append(-1, np.where(touching, r[:-1], -1)), np.append(np.where(touching, r[1:], -1), -1)
         same = r == before
         if same.any():
             starts = np.maximum.accumulate(np.where(same, 0, np.arange(len(here))))
             even = (np.arange(len(here)) - starts) % 2 == 0
-            chosen = here[even & (r >= after) & ((r > before) | same)]
+            chosen = np.flatnonzero(even & (r >= after) & ((r > before) | same))
         else:
-            chosen = here[(r > before) & (r >= after)]
-        chosen = chosen[np.append(True, np.diff(chosen) > 1)]
-        taken = np.bincount(rank[chosen], minlength=len(kept)) > 0
-        used, new = np.flatnonzero(taken), (np.cumsum(taken) - 1)[rank[chosen]]
+            chosen = np.flatnonzero((r > before) & (r >= after))
+        chosen = chosen[np.append(True, np.diff(here[chosen]) > 1)]
+        taken = np.bincount(r[chosen], minlength=len(kept)) > 0
+        used, new = np.flatnonzero(taken), (np.cumsum(taken) - 1)[r[chosen]]
+        chosen = here[chosen]
         left, right = kept[used] >> np.uint64(32), kept[used] & np.uint64(0xFFFFFFFF)
         rules.append(np.stack([left, right], 1).astype(np.uint32))
         known = np.concatenate(lengths)
@@ -119,15 +124,14 @@ class Shard:
         size = np.ones(symbols, np.int64)
         above = self.symbols >= self.first
         size[above] = self.lengths[self.symbols[above] - self.first]
-        self.ends = np.cumsum(size)
+        self.size, self.ends = size, np.cumsum(size)
 
-    def tokens(self, begin: int = 0, end: int | None = None) -> np.ndarray:
-        end = self.length if end is None else end
-        if begin >= end:
-            return np.empty(0, np.uint32)
-        low, high = np.searchsorted(self.ends, [begin, end - 1], side="right")
-        part = self.symbols[low:high + 1]
-        skip = begin - (self.ends[low - 1] if low else 0)
+    @cached_property
+    def expansions(self) -> np.ndarray:
+        """The ids of every rule, one rule after the other."""
+        return self._expanded(np.arange(self.first, self.first + len(self.left), dtype=np.uint32))
+
+    def _expanded(self, part: np.ndarray) -> np.ndarray:
         while len(rules := np.flatnonzero(part >= self.first)):
             counts = np.ones(len(part), np.int64)
             counts[rules] = 2
@@ -136,13 +140,30 @@ class Shard:
             wider[at[rules]] = self.left[part[rules] - self.first]
             wider[at[rules] + 1] = self.right[part[rules] - self.first]
             part = wider
+        return part
+
+    def tokens(self, begin: int = 0, end: int | None = None) -> np.ndarray:
+        end = self.length if end is None else end
+        if begin >= end:
+            return np.empty(0, np.uint32)
+        low, high = np.searchsorted(self.ends, [begin, end - 1], side="right")
+        part = self.symbols[low:high + 1]
+        skip = begin - (self.ends[low - 1] if low else 0)
+        if len(part) < len(self.left):                     # a short range needs few of the rules
+            return self._expanded(part)[skip:skip + end - begin]
+        # Plain ids follow the rules' expansions in one array, from which every symbol is a slice.
+        plain, rules = np.flatnonzero(part < self.first), np.flatnonzero(part >= self.first)
+        starts = np.empty(len(part), np.int64)
+        starts[plain] = len(self.expansions) + np.arange(len(plain))
+        starts[rules] = (np.cumsum(self.lengths, dtype=np.int64) - self.lengths)[part[rules] - self.first]
+        part = gather(np.concatenate([self.expansions, part[plain]]), starts, self.size[low:high + 1])
         return part[skip:skip + end - begin]
 
     def documents(self) -> Iterator[tuple[int | None, int, np.ndarray]]:
         """Each document's id, its offset in the shard and its token ids."""
-        whole = self.tokens()
+        whole, offsets = self.tokens(), self.offsets.tolist()
         for i, doc_id in enumerate(self.doc_ids):
-            yield doc_id, int(self.offsets[i]), whole[self.offsets[i]:self.offsets[i + 1]]
+            yield doc_id, offsets[i], whole[offsets[i]:offsets[i + 1]]
 
 
 def write_shards(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str | None = None,
@@ -172,7 +193,7 @@ def write_shards(docs: DataFrame, tokenizer_json: str, end_id: int, folder: str
 
         for batch in batches:
             keys, texts = batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()
-            for begin, end in portions(texts):
+            for begin, end in portions(texts, 3_000_000):
                 ids, offsets = encoder.encode(texts[begin:end])
                 doc_ids += keys[begin:end]
                 parts.append(ids)
@@ -198,7 +219,7 @@ def read_shards(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, start in zip(batch.column("path").to_pylist(), batch.column("start").to_pylist()):
-                rows = [(d, start + at, len(ids), zlib.crc32(ids.astype("<u4").tobytes()))
+                rows = [(d, start + at, len(ids), zlib.crc32(ids.astype("<u4", copy=False)))
                         for d, at, ids in Shard(read_file(path)).documents()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)],
                                                  ["doc_id", "start", "n_tokens", "ids_crc32"])
