@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from tickforge.session import fresh_dir
+from tickforge.sources.store import TableStore
 from tickforge.streaming import bar_state as S
 from tickforge.streaming import file_ingest as FI
 from tickforge.streaming import minute_rollup, silence
@@ -41,6 +42,17 @@ def test_file_ingest_resumes(spark):
                        ("d3/OLD.yaml", "loaded")]
 
 
+def test_backlog_of_small_files_is_divided_by_bytes(spark):
+    run = fresh_dir(spark, "ingest-backlog-test")
+    landing, out, ck = (os.path.join(run, p) for p in ("landing", "out", "ck"))
+    for i in range(90):                                 # made-up delivery files for the test
+        _land(landing, f"T{i:02}.yaml", f"- ticker: T{i:02}\n  date: 2026-01-02\n  close: 1\n  volume: 1\n", 1_700_000_000 + i)
+    size = os.path.getsize(os.path.join(landing, "T00.yaml"))
+    FI.start_file_ingest(FI.landed_files(spark, landing, max_bytes_per_trigger=50 * size), out, ck).awaitTermination()
+    assert FI.ingested_records(spark, out).count() == 90
+    assert TableStore(spark, out).latest_version() == 1
+
+
 def test_bar_stream_late_records_never_override(spark):
     run = fresh_dir(spark, "bar-stream-restart-test")
     landing, ck = os.path.join(run, "landing"), os.path.join(run, "ck")
