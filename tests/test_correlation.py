@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from tickforge.operators.correlation import pairwise_correlation
+from tickforge.operators.correlation import Block, _block_pairs, pairwise_correlation
 from tickforge.plans import dashboard
 
 
@@ -60,6 +60,20 @@ def test_matches_brute_force(spark, block_size):
             assert got[key][1] == pytest.approx(corr, abs=1e-9), key
 
 
+def test_only_shared_dates_are_multiplied():
+    def block(keys, first):
+        days = np.arange(first, first + 30)
+        values = np.sin(np.arange(60) * first)
+        return Block(keys, np.repeat([0, 1], 30), np.tile(days, 2), values, days)
+
+    early, late = block(["A", "B"], 100), block(["C", "D"], 125)
+    days = np.intersect1d(early.days, late.days)
+    assert [m.shape for m in early.over(days)] == [(2, 5), (2, 5)]
+    pairs = _block_pairs(early, late, exact=False).to_pylist()
+    assert [(p["a"], p["b"], p["shared_dates"]) for p in pairs] == [("A", "C", 5), ("A", "D", 5), ("B", "C", 5), ("B", "D", 5)]
+    assert pairs[0]["correlation"] == pytest.approx(np.corrcoef(early.values[25:30], late.values[:5])[0, 1])
+
+
 def test_approximate_within_bound(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     exact = {(r.ticker_a, r.ticker_b): r for r in dashboard.ticker_correlation(spark, tables).collect()}
