@@ -74,6 +74,14 @@ def test_only_shared_dates_are_multiplied():
     assert pairs[0]["correlation"] == pytest.approx(np.corrcoef(early.values[25:30], late.values[:5])[0, 1])
 
 
+def test_series_are_not_copied_through_a_shuffle(spark):
+    rows = [(f"T{k:02}", dt.date(2024, 1, 1 + d), float((k * d) % 7)) for k in range(20) for d in range(9)]
+    pairs = pairwise_correlation(spark.createDataFrame(rows, "k string, d date, v double"), "k", "d", "v", block_size=4)
+    assert pairs.count() == 210
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" in plan and "vals" not in plan
+
+
 def test_approximate_within_bound(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     exact = {(r.ticker_a, r.ticker_b): r for r in dashboard.ticker_correlation(spark, tables).collect()}
