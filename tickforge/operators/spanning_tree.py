@@ -21,7 +21,7 @@ LINK_SCHEMA = "a string, b string, correlation double"
 
 def strongest_links(links: pd.DataFrame) -> pd.DataFrame:
     """The links that a tree keeps: taken by falling correlation, then by names, unless their ends are connected already."""
-    names, ends = np.unique(np.concatenate([links["a"].to_numpy(object), links["b"].to_numpy(object)]), return_inverse=True)
+    ends, names = pd.factorize(np.concatenate([links["a"].to_numpy(object), links["b"].to_numpy(object)]), sort=True)
     a, b = ends[:len(links)], ends[len(links):]
     parent, kept = list(range(len(names))), []
 

@@ -72,7 +72,7 @@ def market_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return factors.market_factors(inputs.panel(spark, tables_dir))
 
 
-def correlation_tree(spark: SparkSession, tables_dir: str, least_dates: int = 250, block_size: int = 512) -> DataFrame:
+def correlation_tree(spark: SparkSession, tables_dir: str, least_dates: int = 250, block_size: int = 1024) -> DataFrame:
     """The strongest return correlations that link all tickers without a circle.
 
     Only pairs with ``least_dates`` shared dates count; correlations are compared with 8 decimals."""
