@@ -3,9 +3,11 @@
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
+from tickforge.operators import calendar
 from tickforge.operators.upsert import upsert
 from tickforge.plans import bars, dashboard, store
 
@@ -70,3 +72,10 @@ def test_upsert_reads_each_side_once(spark, tables):
     bars_in = store.stored_prices(bars.clean_bars(spark, tables), spark.read.parquet(os.path.join(tables, "stock_store.parquet")))
     text = plan(upsert(prices, bars_in, store.PRICE_KEYS))
     assert text.count("bar_records.parquet") == 1 and text.count("price_store.parquet") == 1
+
+
+def test_calendar_tasks_follow_the_number_of_bars(spark, monkeypatch):
+    monkeypatch.setattr(calendar, "ROWS_PER_TASK", 10)
+    for rows, tasks in ((40, 4), (400, 40)):
+        bars = spark.range(rows).selectExpr("cast(id % 50 AS string) AS ticker", "date_add(date'2020-01-01', cast(id AS int)) AS date")
+        assert re.search(rf"hashpartitioning\(ticker#\d+, {tasks}\)", plan(calendar.calendar_table(bars)))

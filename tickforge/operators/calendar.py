@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from tickforge.functions.dates import month_key, weekday_monday0, year_week
 from tickforge.operators.joins import sized_broadcast
 from tickforge.session import materialize
 
+ROWS_PER_TASK = 250_000                     # bars that one task numbers, whatever the table's size
+
 CALENDAR_COLUMNS = (
     "year", "month", "day", "day_of_week", "week_of_year", "quarter", "semester",
     "is_month_start", "is_month_end", "is_quarter_start", "is_quarter_end", "is_year_start",
@@ -48,9 +52,11 @@ def calendar_table(bars: DataFrame, key: str = "ticker", date: str = "date",
     ticker's date order, so their ordinals come from one ordered pass (position minus the
     position where the run started).  A (calendar year, ISO week) group can be split between
     early January and late December, so the weekly ordinal keeps a window of its own.  One
-    shuffle on the ticker serves every window.
+    shuffle on the ticker serves every window.  ``bars`` is counted first, so that the number of
+    tasks follows it; store it if it is costly to compute.
     """
-    out = calendar_parts(bars.select(key, date).repartition(key), date)
+    tasks = max(1, math.ceil(bars.count() / ROWS_PER_TASK))
+    out = calendar_parts(bars.select(key, date).repartition(tasks, key), date)
     week_year = F.expr(f"extract(YEAROFWEEK FROM {date})") if iso_year else F.col("year")
     w = Window.partitionBy(key).orderBy(date)
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -14,7 +14,7 @@ from tickforge.operators import validation as V
 from tickforge.operators.panel import top_n
 from tickforge.operators.vintages import returns_as_known
 from tickforge.plans import inputs
-from tickforge.session import fresh_dir, materialize
+from tickforge.session import fresh_dir, materialize, stored
 from tickforge.sources.csv_io import export_csv
 
 METRIC_COLUMNS = ("ticker", "date", "close", "prev_close", "daily_return", "volatility",
@@ -77,7 +77,8 @@ def calendar_table(spark: SparkSession, tables_dir: str, export_dir: str | None
     import os
     run = fresh_dir(spark, "calendar-table")
     staged = os.path.join(run, "table")
-    C.calendar_table(clean_bars(spark, tables_dir)).write.parquet(staged)
+    bars = stored(clean_bars(spark, tables_dir).select("ticker", "date"), "calendar-bars")
+    C.calendar_table(bars).write.parquet(staged)
     table = spark.read.parquet(staged)
     export_csv(table, export_dir or os.path.join(run, "csv"))
     return table
