@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from tickforge.operators.indicators import bar_metrics
 from tickforge.session import fresh_dir
 from tickforge.sources.store import TableStore
 from tickforge.streaming import bar_state as S
@@ -85,6 +88,32 @@ def test_bar_stream_late_records_never_override(spark):
     assert [r.rule for r in quarantined] == ["bad_date"]
 
 
+def test_bar_batches_store_only_what_they_change(spark, monkeypatch):
+    """Made-up bars: a day for each of two tickers a batch, and at the end a correction of one earlier day."""
+    monkeypatch.setattr(S, "RUNS", 3)
+    sectors = spark.createDataFrame([("AAA", "A Co", "TECH"), ("BBB", "B Co", "TECH")], SECTORS_SCHEMA)
+    state = S.BarState(spark, os.path.join(fresh_dir(spark, "bar-runs-test"), "state"), buckets=1)
+    closes = {}
+    for batch in range(8):
+        days = {("AAA", batch + 1): 10.0 + batch, ("BBB", batch + 1): 20.0 - batch} if batch < 7 else {("AAA", 6): 30.0}
+        closes |= days
+        rows = [("f.yaml", dt.datetime(2026, 2, 1 + batch), i, ticker, f"2026-01-{day:02}", 1.0, 1.0, 1.0, close, 5, None, None)
+                for i, ((ticker, day), close) in enumerate(days.items())]
+        S.apply_bar_batch(state, spark.createDataFrame(rows, RECORDS_SCHEMA), sectors, batch)
+        newest = [folder for key, folder in state.store.parts()["metrics"].items() if key.startswith("0.0.")]
+        if batch in (0, 1, 3, 4, 6, 7):                        # the others merge what is stored
+            changed = spark.read.parquet(*newest).where(f"batch = {batch}").count()
+            assert changed == 2, "the last correction changes its own day and the next"
+    assert len(state.store.parts()["bars"]) == 4               # two merged runs and two new ones
+    assert {(r.ticker, r.date.day): r.close for r in state.bars().collect()} == closes
+    bars = spark.createDataFrame([(t, dt.date(2026, 1, d), c) for (t, d), c in closes.items()], "ticker string, date date, close double")
+    expected = bar_metrics(bars).select(state.metrics().columns)
+    assert sorted(map(tuple, state.metrics().collect())) == sorted(map(tuple, expected.collect()))
+    returns = expected.groupBy("date").agg({"daily_return": "avg"}).collect()
+    found = {r.date: r.avg_daily_return for r in state.sector_daily_returns().collect()}
+    assert found == {r[0]: pytest.approx(r[1]) if r[1] is not None else None for r in returns}
+
+
 def test_silence_watch_resumes(spark):
     """Made-up arrivals: A falls silent and returns, B stays silent, C is seen exactly 45 days before the end."""
     run = fresh_dir(spark, "silence-restart-test")
